@@ -32,7 +32,7 @@ def text_to(text: Column, dtype: T.DataType) -> Column:
     """Cast CSV field text to a declared type, leniently.
 
     Empty text is NULL; integers accept a trailing '.0'; timestamps use the
-    file format; strings lose one pair of surrounding double quotes.
+    file format. Quotes are already removed by the CSV field parser.
     """
     field = F.when(text != F.lit(""), text)
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
@@ -40,5 +40,5 @@ def text_to(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
         return parse_timestamp(field).cast(dtype)
     if isinstance(dtype, T.StringType):
-        return F.regexp_replace(field, r'^"(.*)"$', "$1")
+        return field
     return field.try_cast(dtype)

@@ -23,6 +23,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": ckpt,
             "spark.driver.memory": "4g",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
