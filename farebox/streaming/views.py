@@ -26,13 +26,16 @@ from farebox.sources.tables import read_table
 from farebox.streaming.state import BatchState, run_available
 
 
-def feed_records(records: DataFrame, folder: str, part: int, parts: int, files: int = 4) -> None:
-    """Append one arbitrary slice (by row hash) of a table to a folder that a stream reads."""
+def feed_records(records: DataFrame, folder: str, part: int, parts: int) -> None:
+    """Append one arbitrary slice (by row hash) of a table to a folder that a stream reads.
+
+    Replaying parts 0..parts-1 delivers every row once, in no particular order.
+    """
     slot = F.pmod(F.xxhash64(*records.columns), F.lit(parts))
-    records.filter(slot == part).repartition(files).write.mode("append").parquet(folder)
+    records.filter(slot == part).write.mode("append").parquet(folder)
 
 
-def _trip_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def _trip_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 16) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(folder)
 
 
@@ -66,7 +69,7 @@ def latest_dropoff_view(state: BatchState, zones: DataFrame) -> DataFrame:
     return out.select("taxi_zone", F.col(YELLOW_DROPOFF).alias("latest_dropoff_time"))
 
 
-def mv_latest_dropoff(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
+def mv_latest_dropoff(spark: SparkSession, folder: str, parts: int = 2) -> DataFrame:
     """Zone(s) of the latest yellow dropoff, maintained batch by batch."""
     run = run_folder(spark, "mv_latest")
     yellow = read_table(spark, folder, "yellow_trips")
@@ -117,7 +120,7 @@ def busiest_zones_view(state: BatchState, zones: DataFrame) -> DataFrame:
     return rank_all(counts, "busy_rank", [F.col("trips").desc(), F.col("zone").asc_nulls_last()])
 
 
-def mv_busiest_zones(spark: SparkSession, folder: str, hours: float = 17, parts: int = 3) -> DataFrame:
+def mv_busiest_zones(spark: SparkSession, folder: str, hours: float = 17, parts: int = 2) -> DataFrame:
     """Pickups per zone within the hours before the latest pickup, maintained batch by batch."""
     run = run_folder(spark, "mv_busiest")
     yellow = read_table(spark, folder, "yellow_trips")
@@ -194,12 +197,12 @@ def _zone_pair_totals(spark: SparkSession, folder: str, parts: int) -> DataFrame
     return state.read_latest(PAIR_SCHEMA)
 
 
-def mv_zone_pair_stats(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
+def mv_zone_pair_stats(spark: SparkSession, folder: str, parts: int = 2) -> DataFrame:
     """Per-zone-pair trip-time statistics, maintained as yellow trips arrive."""
     return zone_pair_view(_zone_pair_totals(spark, folder, parts))
 
 
-def mv_trip_time_anomalies(spark: SparkSession, folder: str, factor: float = 10, parts: int = 3) -> DataFrame:
+def mv_trip_time_anomalies(spark: SparkSession, folder: str, factor: float = 10, parts: int = 2) -> DataFrame:
     """Zone pairs whose longest trip is at least ``factor`` times their average trip time."""
     view = zone_pair_view(_zone_pair_totals(spark, folder, parts))
     return view.filter(F.col("max_trip_seconds") >= F.lit(factor) * F.col("avg_trip_seconds"))
