@@ -1,7 +1,13 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from farebox.plans import adhoc
 from farebox.streaming import messages, views
-from tests.oracle import assert_matches
+from farebox.streaming.state import BatchState
+from farebox.streaming.topics import Topic, decoded_fields, encode_trips, publish, read_topic
+from tests.oracle import assert_matches, rows_equal, spark_rows
 
 STREAM_JOBS = [
     (messages, "stream_publish"),
@@ -18,3 +24,97 @@ STREAM_JOBS = [
 @pytest.mark.parametrize("module,name", STREAM_JOBS, ids=[n for _, n in STREAM_JOBS])
 def test_stream_matches_reference_sql(spark, sf01, module, name):
     assert_matches(getattr(module, name)(spark, sf01), sf01, name)
+
+
+YELLOW_DDL = "VendorID long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, PULocationID long, DOLocationID long"
+ZONES = [(1, "B", "A"), (2, "B", "B"), (3, "B", None)]
+
+
+def _yellow_rows():
+    base = dt.datetime(2022, 1, 1, 0, 0, 0)
+    rows = []
+    for i in range(60):
+        pu = base + dt.timedelta(hours=i)
+        rows.append((1, pu, pu + dt.timedelta(minutes=5 + i % 7), 1 + i % 3, 1 + (i * 7) % 4))
+    rows.append(rows[-1])  # a repeated trip tied at the latest times
+    return rows
+
+
+def _batches(rows, n):
+    shuffled = rows[::-1]  # newest first: out of order
+    return [shuffled[i::n] for i in range(n)]
+
+
+def test_latest_dropoff_and_trailing_window_equal_batch_after_out_of_order_batches_and_replay(spark, scratch):
+    zones = spark.createDataFrame(ZONES, "LocationID int, Borough string, Zone string")
+    rows = _yellow_rows()
+    batches = [spark.createDataFrame(b, YELLOW_DDL) for b in _batches(rows, 4)]
+    latest_state = BatchState(spark, f"{scratch}/latest")
+    window_state = BatchState(spark, f"{scratch}/window")
+    upd_latest = views.latest_dropoff_update(latest_state)
+    upd_window = views.trailing_window_update(window_state, 17)
+    for i, b in enumerate(batches):
+        upd_latest(b, i)
+        upd_window(b, i)
+    # A replay of the last batch (same id) changes nothing.
+    upd_latest(batches[-1], len(batches) - 1)
+    upd_window(batches[-1], len(batches) - 1)
+    whole = spark.createDataFrame(rows, YELLOW_DDL)
+    ok, why = rows_equal(spark_rows(views.latest_dropoff_view(latest_state, zones)), spark_rows(adhoc.latest_dropoffs(whole, zones)))
+    assert ok, why
+    ok, why = rows_equal(spark_rows(views.busiest_zones_view(window_state, zones)), spark_rows(adhoc.trailing_pickups(whole, zones)))
+    assert ok, why
+
+
+def test_zone_pair_stream_with_restart_equals_batch(spark, scratch):
+    from farebox.streaming.state import run_available
+
+    zones = spark.createDataFrame(ZONES, "LocationID int, Borough string, Zone string")
+    rows = _yellow_rows()
+    feed, state = f"{scratch}/feed", BatchState(spark, f"{scratch}/pairs")
+    schema = spark.createDataFrame(rows, YELLOW_DDL).schema
+    for part in _batches(rows, 3):
+        spark.createDataFrame(part, YELLOW_DDL).write.mode("append").parquet(feed)
+
+        def start():
+            agg = views.zone_pair_aggregate(views._trip_stream(spark, feed, schema, 1), zones)
+            return (
+                agg.writeStream.outputMode("complete")
+                .foreachBatch(lambda b, i: state.write(b, i))
+                .option("checkpointLocation", f"{scratch}/ckpt")
+                .trigger(availableNow=True)
+                .start()
+            )
+
+        run_available(start)  # a new query each time: stop and resume from the checkpoint
+    got = spark_rows(views.zone_pair_view(state.read_latest(views.PAIR_SCHEMA)))
+    want = spark_rows(adhoc.zone_pair_stats(spark.createDataFrame(rows, YELLOW_DDL), zones))
+    ok, why = rows_equal(got, want)
+    assert ok, why
+
+
+def test_decode_nan_malformed_and_missing_fields(spark):
+    # Made-up payloads for the test, including a truncated one.
+    payloads = [
+        '{"lpep_pickup_datetime": "2019-10-01 00:26:02", "lpep_dropoff_datetime": "2019-10-01 00:39:58", '
+        '"PULocationID": 112, "DOLocationID": 196, "passenger_count": 1.0, "trip_distance": 5.88, "tip_amount": 0.0}',
+        '{"lpep_pickup_datetime": "2019-10-01 01:00:00", "PULocationID": 7, "passenger_count": NaN, "extra": 1}',
+        '{"lpep_pickup_datetime": "2019-10-01 01:0',
+    ]
+    df = spark.createDataFrame([(p.encode(),) for p in payloads], "value binary")
+    got = [tuple(r) for r in decoded_fields(df).collect()]
+    assert got[0] == ("2019-10-01 00:26:02", "2019-10-01 00:39:58", 112, 196, 1.0, 5.88, 0.0)
+    assert got[1] == ("2019-10-01 01:00:00", None, 7, None, None, None, None)
+    assert got[2] == (None,) * 7
+
+
+def test_publish_keeps_null_fields_and_round_trips(spark, scratch):
+    ddl = "lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, PULocationID long, DOLocationID long, passenger_count long, trip_distance double, tip_amount double"
+    rows = [(dt.datetime(2019, 10, 1, 0, 26, 2), None, 112, 196, None, 5.88, 0.0)]
+    trips = spark.createDataFrame(rows, ddl)
+    encoded = encode_trips(trips).select(F.decode("value", "UTF-8")).first()[0]
+    assert '"passenger_count":null' in encoded and '"lpep_dropoff_datetime":null' in encoded
+    topic = Topic("t", folder=f"{scratch}/topic")
+    publish(encode_trips(trips), topic)
+    back = [tuple(r) for r in decoded_fields(read_topic(spark, topic)).collect()]
+    assert back == [("2019-10-01 00:26:02", None, 112, 196, None, 5.88, 0.0)]
