@@ -24,8 +24,12 @@ def lenient_long(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS' text to a timestamp without zone; bad text is NULL."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast(T.TimestampNTZType())
+    """'YYYY-MM-DD HH:MM:SS' text to a timestamp without zone; bad text is NULL.
+
+    Parsed straight to a zoneless timestamp, so the session time zone (and
+    its daylight-saving gaps) never shifts the wall-clock value.
+    """
+    return text.try_cast(T.TimestampNTZType())
 
 
 def text_to(text: Column, dtype: T.DataType) -> Column:

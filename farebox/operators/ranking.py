@@ -8,15 +8,48 @@ from pyspark.sql import functions as F
 from farebox.operators.joins import single_row
 
 
+# Largest result ranked by a single window task; larger results are numbered
+# by a distributed sort.
+SINGLE_TASK_RANK_ROWS = 1_000_000
+
+
 def rank_all(df: DataFrame, name: str, order: list[Column], dense: bool = False) -> DataFrame:
-    """Add a global rank column over a small aggregated result.
+    """Add a global rank (a row number by a total ``order``) to a result.
 
-    Only for results whose size is bounded by a dimension (zones, zone pairs,
-    months); the ordering runs in one task.
+    Results of at most ``SINGLE_TASK_RANK_ROWS`` rows (zones, zone pairs,
+    months) are ranked by one window task. Larger ones get a distributed row
+    number: a global sort, per-partition counts turned into offsets, and a row
+    number inside each sorted partition. ``dense`` is only offered on the
+    bounded path.
     """
-    w = Window.orderBy(*order)
-    fn = F.dense_rank() if dense else F.row_number()
-    return df.withColumn(name, fn.over(w).cast("int"))
+    if df.limit(SINGLE_TASK_RANK_ROWS + 1).count() <= SINGLE_TASK_RANK_ROWS:
+        fn = F.dense_rank() if dense else F.row_number()
+        return df.withColumn(name, fn.over(Window.orderBy(*order)).cast("int"))
+    if dense:
+        raise ValueError("dense ranks are only computed for bounded results")
+    return distributed_row_number(df, name, order)
+
+
+def distributed_row_number(df: DataFrame, name: str, order: list[Column]) -> DataFrame:
+    """Row numbers 1..n by a total ``order`` without gathering rows in one task.
+
+    The sorted frame is checkpointed to the shared checkpoint folder so the
+    range boundaries Spark samples for the sort are fixed before the
+    partition sizes are counted.
+    """
+    pid = "__pid"
+    sorted_df = df.orderBy(*order).withColumn(pid, F.spark_partition_id()).checkpoint()
+    sizes = sorted_df.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select(
+        pid, (F.sum("__n").over(Window.orderBy(pid)) - F.col("__n")).alias("__offset")
+    )
+    local = Window.partitionBy(pid).orderBy(*order)
+    numbered = sorted_df.withColumn("__local", F.row_number().over(local))
+    return (
+        numbered.join(F.broadcast(offsets), pid)
+        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
+        .drop(pid, "__offset", "__local")
+    )
 
 
 def rank_within(df: DataFrame, name: str, keys: list[str], order: list[Column], dense: bool = True) -> DataFrame:

@@ -129,3 +129,13 @@ def test_payment_description_covers_codes(spark):
     df = spark.createDataFrame([(i,) for i in range(0, 8)], "p long")
     got = [r[0] for r in df.select(payment_description(F.col("p"))).collect()]
     assert got == ["EMPTY", "Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip", "EMPTY"]
+
+
+def test_distributed_row_number_matches_single_task_rank(spark):
+    from farebox.operators.ranking import distributed_row_number
+
+    df = spark.range(0, 5000).select((F.col("id") % 97).alias("k"), F.col("id")).repartition(7)
+    order = [F.col("k").desc(), F.col("id").asc()]
+    got = {(r["k"], r["id"]): r["r"] for r in distributed_row_number(df, "r", order).collect()}
+    want = sorted(((r["k"], r["id"]) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    assert [got[t] for t in want] == list(range(1, 5001))
