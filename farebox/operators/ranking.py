@@ -72,6 +72,17 @@ def rows_at_max(df: DataFrame, value: Column | str, largest: bool = True) -> Dat
     return df.join(single_row(extreme), v == F.col(probe), "inner").drop(probe)
 
 
+def rows_at_max_bounded(df: DataFrame, value: str, largest: bool = True) -> DataFrame:
+    """Rows tied at the maximum (or minimum) of a result bounded by a dimension.
+
+    One pass: the extreme is a window aggregate over the whole (small) result,
+    so the result is not computed twice.
+    """
+    probe = "__extreme"
+    agg = F.max(value) if largest else F.min(value)
+    return df.withColumn(probe, agg.over(Window.partitionBy())).filter(F.col(value) == F.col(probe)).drop(probe)
+
+
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows by a total order (planned as a per-task top-k)."""
     return df.orderBy(*order).limit(k)

@@ -17,7 +17,7 @@ from farebox.functions.casts import MONEY
 from farebox.functions.dates import day_start, in_month, in_year, ntz, on_day
 from farebox.functions.trips import trip_seconds, whole_hours
 from farebox.operators.joins import join_zone
-from farebox.operators.ranking import rank_all, rows_at_max, top_k
+from farebox.operators.ranking import rank_all, rows_at_max, rows_at_max_bounded, top_k
 from farebox.sources.tables import read_table
 
 GREEN_PICKUP, GREEN_DROPOFF = "lpep_pickup_datetime", "lpep_dropoff_datetime"
@@ -193,7 +193,7 @@ def trips_per_zone(spark: SparkSession, folder: str, month: str = "2019-10") ->
 
 def least_frequent_zone(spark: SparkSession, folder: str, month: str = "2019-10") -> DataFrame:
     """Pickup zone name(s) with the fewest for-hire trips in a month."""
-    return rows_at_max(_fhv_zone_counts(spark, folder, month), "trips", largest=False)
+    return rows_at_max_bounded(_fhv_zone_counts(spark, folder, month), "trips", largest=False)
 
 
 def distinct_vendors(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,4 +263,4 @@ def zone_pair_trip_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def slowest_zone_pair(spark: SparkSession, folder: str) -> DataFrame:
     """The zone pair(s) with the highest average trip time."""
-    return rows_at_max(zone_pair_trip_stats(spark, folder), "avg_trip_seconds")
+    return rows_at_max_bounded(zone_pair_trip_stats(spark, folder), "avg_trip_seconds")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,10 +74,15 @@ def green_taxi_etl(
     the database table is replaced from the lake copy rather than recomputed.
     """
     cleaned = clean_green_batch(green_file_records(_lines(spark, folder), months=list(months)))
-    assert_clean(clean_batch_counts(cleaned, "vendor_id", "passenger_count", "trip_distance", vendors=None))
-    run = run_folder(spark, "green_taxi_etl")
-    lake = lake_dir or f"{run}/lake"
-    write_partitioned(cleaned, lake, ["lpep_pickup_date"])
+    # Parsed once, read by the assertion and by the lake write.
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        assert_clean(clean_batch_counts(cleaned, "vendor_id", "passenger_count", "trip_distance", vendors=None))
+        run = run_folder(spark, "green_taxi_etl")
+        lake = lake_dir or f"{run}/lake"
+        write_partitioned(cleaned, lake, ["lpep_pickup_date"])
+    finally:
+        cleaned.unpersist()
     stored = spark.read.parquet(lake)
     replace_table(stored, schema, table, jdbc_url=jdbc_url, location=None if jdbc_url else f"{run}/db")
     return stored
@@ -163,16 +169,21 @@ def reload_date_range(
     the same reload again gives the same dataset.
     """
     lo, hi = as_date(first), as_date(last)
-    dated = rows.withColumn("pickup_date", F.to_date(ts))
+    # Parsed once, read by the quarantine write, the date check and the reload write.
+    dated = rows.withColumn("pickup_date", F.to_date(ts)).persist(StorageLevel.MEMORY_AND_DISK)
     in_range = F.col("pickup_date").between(F.lit(lo), F.lit(hi))
     fresh = dated.filter(in_range)
-    dated.filter(~in_range | F.col("pickup_date").isNull()).write.mode("overwrite").parquet(
-        f"{quarantine.rstrip('/')}/range={lo.isoformat()}_{hi.isoformat()}"
-    )
-    # Dates stored now but absent from the reload: at most one per day of the range.
-    stored_days = spark.read.parquet(dataset).filter(in_range).select("pickup_date").distinct()
-    stale = [r[0] for r in stored_days.join(fresh.select("pickup_date").distinct(), "pickup_date", "left_anti").collect()]
-    write_partitioned(fresh, dataset, ["pickup_date"], replace="dynamic")
+    try:
+        dated.filter(~in_range | F.col("pickup_date").isNull()).write.mode("overwrite").parquet(
+            f"{quarantine.rstrip('/')}/range={lo.isoformat()}_{hi.isoformat()}"
+        )
+        # Dates stored now but absent from the reload: at most one per day of the range.
+        stored_days = spark.read.parquet(dataset).filter(in_range).select("pickup_date").distinct()
+        stale_days = stored_days.join(fresh.select("pickup_date").distinct(), "pickup_date", "left_anti")
+        stale = [r[0] for r in stale_days.collect()]
+        write_partitioned(fresh, dataset, ["pickup_date"], replace="dynamic")
+    finally:
+        dated.unpersist()
     empty = spark.createDataFrame([], fresh.drop("pickup_date").schema)
     for day in stale:
         empty.write.mode("overwrite").parquet(f"{dataset.rstrip('/')}/pickup_date={day.isoformat()}")

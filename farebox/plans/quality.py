@@ -8,6 +8,7 @@ aggregate. Results are ``(model, test, column_name, severity, failures)``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,11 @@ PAYMENT_CODES = [1, 2, 3, 4, 5, 6]
 def _rows(model: str, checks: list[tuple[str, str, str, Column]], frame: DataFrame) -> DataFrame:
     """Count every check's violations in one pass over ``frame``, one output row each."""
     counts = frame.agg(*[F.count_if(v).alias(f"c{i}") for i, (_, _, _, v) in enumerate(checks)])
+    return _explode_counts(model, [(t, c, s) for t, c, s, _ in checks], counts)
+
+
+def _explode_counts(model: str, checks: list[tuple[str, str, str]], counts: DataFrame) -> DataFrame:
+    """Turn a one-row frame of counts ``c0..cn`` into one report row per check."""
     structs = [
         F.struct(
             F.lit(model).alias("model"),
@@ -34,20 +40,35 @@ def _rows(model: str, checks: list[tuple[str, str, str, Column]], frame: DataFra
             F.lit(sev).alias("severity"),
             F.col(f"c{i}").cast("bigint").alias("failures"),
         )
-        for i, (test, col, sev, _) in enumerate(checks)
+        for i, (test, col, sev) in enumerate(checks)
     ]
     return counts.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def keyed_model_tests(
+    model: str, df: DataFrame, key: str, row_checks: list[tuple[str, str, str, Column]], severity: str = "warn"
+) -> DataFrame:
+    """The unique test on ``key`` plus row-level checks, in one aggregation.
+
+    Rows are grouped by the key with partial aggregation (a repeated key costs
+    one row per task), carrying per-key counts of each row-level violation;
+    a second, tiny aggregate sums them and counts keys seen more than once.
+    """
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("__n"),
+        *[F.count_if(v).alias(f"__v{i}") for i, (_, _, _, v) in enumerate(row_checks)],
+    )
+    counts = per_key.agg(
+        F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1)).alias("c0"),
+        *[F.coalesce(F.sum(f"__v{i}"), F.lit(0)).alias(f"c{i + 1}") for i in range(len(row_checks))],
+    )
+    checks = [("unique", key, severity)] + [(t, c, s) for t, c, s, _ in row_checks]
+    return _explode_counts(model, checks, counts)
+
+
 def unique_failures(model: str, df: DataFrame, column: str, severity: str = "warn") -> DataFrame:
     """Distinct non-NULL values of ``column`` that occur more than once, counted."""
-    dupes = (
-        df.filter(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-    )
-    return _rows(model, [("unique", column, severity, F.lit(True))], dupes)
+    return keyed_model_tests(model, df, column, [], severity)
 
 
 def _with_zone_match(df: DataFrame, zone_ids: DataFrame, column: str) -> tuple[DataFrame, Column]:
@@ -58,8 +79,9 @@ def _with_zone_match(df: DataFrame, zone_ids: DataFrame, column: str) -> tuple[D
 
 
 def taxi_model_tests(model: str, staged: DataFrame, zones: DataFrame, dropoff_severity: str) -> DataFrame:
-    """The five tests of a staged taxi model."""
-    frame, pu_orphan = _with_zone_match(staged.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type"), zones, "pickup_locationid")
+    """The five tests of a staged taxi model, in one pass over it."""
+    frame = staged.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
+    frame, pu_orphan = _with_zone_match(frame, zones, "pickup_locationid")
     frame, do_orphan = _with_zone_match(frame, zones, "dropoff_locationid")
     pay = F.col("payment_type")
     row_checks = [
@@ -68,18 +90,18 @@ def taxi_model_tests(model: str, staged: DataFrame, zones: DataFrame, dropoff_se
         ("relationships", "dropoff_locationid", dropoff_severity, do_orphan),
         ("accepted_values", "payment_type", "warn", pay.isNotNull() & ~pay.isin(PAYMENT_CODES)),
     ]
-    return unique_failures(model, staged, "tripid").unionByName(_rows(model, row_checks, frame))
+    return keyed_model_tests(model, frame, "tripid", row_checks)
 
 
 def run_suite(
     stg_green: DataFrame, stg_yellow: DataFrame, stg_fhv: DataFrame, mart: DataFrame, zones: DataFrame
 ) -> DataFrame:
     """All 13 declared tests, one row each."""
+    fhv_checks = [("not_null", "tripid", "warn", F.col("tripid").isNull())]
     parts = [
         taxi_model_tests("stg_green_tripdata", stg_green, zones, "error"),
         taxi_model_tests("stg_yellow_tripdata", stg_yellow, zones, "warn"),
-        unique_failures("stg_fhv_tripdata", stg_fhv, "tripid"),
-        _rows("stg_fhv_tripdata", [("not_null", "tripid", "warn", F.col("tripid").isNull())], stg_fhv.select("tripid")),
+        keyed_model_tests("stg_fhv_tripdata", stg_fhv.select("tripid"), "tripid", fhv_checks),
         _rows(
             "dm_monthly_zone_revenue",
             [("not_null", "revenue_monthly_total_amount", "error", F.col("revenue_monthly_total_amount").isNull())],
@@ -92,16 +114,28 @@ def run_suite(
     return out
 
 
+REPORT_SCHEMA = "model string, test string, column_name string, severity string, failures bigint"
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Violation counts of the declared test suite over the staged models and the mart."""
+    """Violation counts of the declared test suite over the staged models and the mart.
+
+    Each staged model is computed once and kept (memory, spilling to disk) while
+    its tests and the mart read it; the 13-row report is returned as a small
+    frame after the models are released.
+    """
     zones = read_table(spark, folder, "zones")
-    return run_suite(
-        models.stg_green_tripdata(spark, folder),
-        models.stg_yellow_tripdata(spark, folder),
-        models.stg_fhv_tripdata(spark, folder),
-        models.dm_monthly_zone_revenue(spark, folder),
-        zones,
-    )
+    keep = StorageLevel.MEMORY_AND_DISK
+    green = models.stg_green_tripdata(spark, folder).persist(keep)
+    yellow = models.stg_yellow_tripdata(spark, folder).persist(keep)
+    fhv = models.stg_fhv_tripdata(spark, folder).select("tripid").persist(keep)
+    try:
+        mart = models.build_monthly_zone_revenue(models.build_fact_trips(green, yellow, models.build_dim_zones(zones)))
+        rows = run_suite(green, yellow, fhv, mart, zones).collect()
+    finally:
+        for df in (green, yellow, fhv):
+            df.unpersist()
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def build_trip_models(
