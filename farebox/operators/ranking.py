@@ -13,6 +13,16 @@ from farebox.operators.joins import single_row
 SINGLE_TASK_RANK_ROWS = 1_000_000
 
 
+def rank_bounded(df: DataFrame, name: str, order: list[Column], dense: bool = False) -> DataFrame:
+    """Add a global rank to a result whose size the caller knows to be small.
+
+    For results bounded by a dimension (boroughs, zones, zone pairs, k rows):
+    one window task orders them.
+    """
+    fn = F.dense_rank() if dense else F.row_number()
+    return df.withColumn(name, fn.over(Window.orderBy(*order)).cast("int"))
+
+
 def rank_all(df: DataFrame, name: str, order: list[Column], dense: bool = False) -> DataFrame:
     """Add a global rank (a row number by a total ``order``) to a result.
 
@@ -23,8 +33,7 @@ def rank_all(df: DataFrame, name: str, order: list[Column], dense: bool = False)
     bounded path.
     """
     if df.limit(SINGLE_TASK_RANK_ROWS + 1).count() <= SINGLE_TASK_RANK_ROWS:
-        fn = F.dense_rank() if dense else F.row_number()
-        return df.withColumn(name, fn.over(Window.orderBy(*order)).cast("int"))
+        return rank_bounded(df, name, order, dense)
     if dense:
         raise ValueError("dense ranks are only computed for bounded results")
     return distributed_row_number(df, name, order)

@@ -17,7 +17,7 @@ from farebox.functions.casts import MONEY
 from farebox.functions.dates import day_start, in_month, in_year, ntz, on_day
 from farebox.functions.trips import trip_seconds, whole_hours
 from farebox.operators.joins import join_zone
-from farebox.operators.ranking import rank_all, rows_at_max, rows_at_max_bounded, top_k
+from farebox.operators.ranking import rank_bounded, rows_at_max, rows_at_max_bounded, top_k
 from farebox.sources.tables import read_table
 
 GREEN_PICKUP, GREEN_DROPOFF = "lpep_pickup_datetime", "lpep_dropoff_datetime"
@@ -81,7 +81,7 @@ def borough_revenue(
     out = g.groupBy("borough").agg(F.sum(F.col("total_amount").cast(MONEY)).cast("double").alias("total_amount"))
     if min_total is not None:
         out = out.filter(F.col("total_amount") > F.lit(min_total))
-    return rank_all(out, "revenue_rank", [F.col("total_amount").desc(), F.col("borough").asc_nulls_last()])
+    return rank_bounded(out, "revenue_rank", [F.col("total_amount").desc(), F.col("borough").asc_nulls_last()])
 
 
 def zone_id_by_name(zones: DataFrame, name: str) -> int:
@@ -99,7 +99,7 @@ def max_tip_by_dropoff_zone(spark: SparkSession, folder: str, pickup_zone: str =
     g = _green(spark, folder).filter(F.col("PULocationID") == F.lit(zone_id)).select("DOLocationID", "tip_amount")
     g = join_zone(g, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="left")
     out = g.groupBy("dropoff_zone").agg(F.max("tip_amount").alias("max_tip"))
-    return rank_all(out, "tip_rank", [F.col("max_tip").desc(), F.col("dropoff_zone").asc_nulls_last()])
+    return rank_bounded(out, "tip_rank", [F.col("max_tip").desc(), F.col("dropoff_zone").asc_nulls_last()])
 
 
 def green_year_counts(spark: SparkSession, folder: str, year: int = 2020) -> DataFrame:
@@ -171,7 +171,7 @@ def fhv_tail_by_duration(spark: SparkSession, folder: str, n: int = 10) -> DataF
     reverse = [F.col("duration_seconds").desc()] + [F.col(c).desc_nulls_last() for c in FHV_TAIL_ORDER]
     tail = top_k(f, n, reverse)
     forward = [F.col("duration_seconds").asc()] + [F.col(c).asc_nulls_first() for c in FHV_TAIL_ORDER]
-    return rank_all(tail, "position", forward).select(
+    return rank_bounded(tail, "position", forward).select(
         "position",
         "dispatching_base_num",
         "pickup_datetime",
@@ -231,7 +231,7 @@ def trailing_pickups(trips: DataFrame, zones: DataFrame, hours: float = 17) -> D
     )
     recent = join_zone(recent, zones, "PULocationID", "LocationID", {"Zone": "zone"}, how="inner")
     counts = recent.groupBy("zone").agg(F.count(F.lit(1)).alias("trips"))
-    return rank_all(counts, "busy_rank", [F.col("trips").desc(), F.col("zone").asc_nulls_last()])
+    return rank_bounded(counts, "busy_rank", [F.col("trips").desc(), F.col("zone").asc_nulls_last()])
 
 
 def trailing_window_pickups(spark: SparkSession, folder: str, hours: float = 17) -> DataFrame:

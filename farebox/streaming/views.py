@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import join_zone
-from farebox.operators.ranking import rank_all, rows_at_max
+from farebox.operators.ranking import rank_bounded, rows_at_max
 from farebox.plans.adhoc import YELLOW_DROPOFF, YELLOW_PICKUP
 from farebox.session import run_folder
 from farebox.sources.tables import read_table
@@ -117,7 +117,7 @@ def busiest_zones_view(state: BatchState, zones: DataFrame) -> DataFrame:
     kept = state.read_latest(WINDOW_SCHEMA)
     out = join_zone(kept, zones, "PULocationID", "LocationID", {"Zone": "zone"}, how="inner")
     counts = out.groupBy("zone").agg(F.count(F.lit(1)).alias("trips"))
-    return rank_all(counts, "busy_rank", [F.col("trips").desc(), F.col("zone").asc_nulls_last()])
+    return rank_bounded(counts, "busy_rank", [F.col("trips").desc(), F.col("zone").asc_nulls_last()])
 
 
 def mv_busiest_zones(spark: SparkSession, folder: str, hours: float = 17, parts: int = 2) -> DataFrame:
