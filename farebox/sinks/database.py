@@ -64,3 +64,20 @@ def read_table_back(
             reader = reader.option(key, value)
         return reader.load()
     return spark.table(name)
+
+
+def create_table_as(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Store a query result as a catalog table, replacing an earlier one of that name."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def materialize(df: DataFrame, name: str, as_table: bool = False, path: str | None = None) -> DataFrame:
+    """Publish a model under ``name``: a view (recomputed on read) or a stored table."""
+    if as_table:
+        return create_table_as(df, name, path)
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
