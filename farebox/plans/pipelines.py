@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,7 @@ def green_taxi_etl(
         assert_clean(clean_batch_counts(cleaned, "vendor_id", "passenger_count", "trip_distance", vendors=None))
         run = run_folder(spark, "green_taxi_etl")
         lake = lake_dir or f"{run}/lake"
-        write_partitioned(cleaned, lake, ["lpep_pickup_date"])
+        write_partitioned(cleaned, lake, ["lpep_pickup_date"], [GREEN_PICKUP])
     finally:
         cleaned.unpersist()
     stored = spark.read.parquet(lake)
@@ -134,7 +135,7 @@ def land_monthly_files(
     dated = parsed.withColumn("month", file_month(F.col("source_file"))).drop("source_file")
     lake = lake_dir or f"{run_folder(spark, 'land')}/lake"
     target = f"{lake.rstrip('/')}/service={service}/year={year}"
-    write_partitioned(dated, target, ["month"], replace="all")
+    write_partitioned(dated, target, ["month"], [columns[1][0]], replace="all")
     stored = spark.read.option("basePath", lake).parquet(target)
     return stored.select("service", "year", "month", *[c for c, _ in columns])
 
@@ -149,7 +150,7 @@ def months_between(first: dt.date, last: dt.date) -> list[str]:
 
 def load_by_date(df: DataFrame, dataset: str, ts: str = GREEN_PICKUP) -> None:
     """Replace a whole dataset with ``df`` partitioned by the pickup date."""
-    write_partitioned(df.withColumn("pickup_date", F.to_date(ts)), dataset, ["pickup_date"], replace="all")
+    write_partitioned(df.withColumn("pickup_date", F.to_date(ts)), dataset, ["pickup_date"], [ts], replace="all")
 
 
 def reload_date_range(
@@ -181,13 +182,19 @@ def reload_date_range(
         stored_days = spark.read.parquet(dataset).filter(in_range).select("pickup_date").distinct()
         stale_days = stored_days.join(fresh.select("pickup_date").distinct(), "pickup_date", "left_anti")
         stale = [r[0] for r in stale_days.collect()]
-        write_partitioned(fresh, dataset, ["pickup_date"], replace="dynamic")
+        write_partitioned(fresh, dataset, ["pickup_date"], [ts], replace="dynamic")
     finally:
         dated.unpersist()
+    # Empty the stale dates by overwriting each date's folder with no rows;
+    # the writes are independent Spark jobs and run side by side.
     empty = spark.createDataFrame([], fresh.drop("pickup_date").schema)
-    for day in stale:
+
+    def clear(day):
         empty.write.mode("overwrite").parquet(f"{dataset.rstrip('/')}/pickup_date={day.isoformat()}")
 
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(clear, stale))
+
 
 def reload_trips_date_range(
     spark: SparkSession,
