@@ -264,3 +264,25 @@ def zone_pair_trip_stats(spark: SparkSession, folder: str) -> DataFrame:
 def slowest_zone_pair(spark: SparkSession, folder: str) -> DataFrame:
     """The zone pair(s) with the highest average trip time."""
     return rows_at_max_bounded(zone_pair_trip_stats(spark, folder), "avg_trip_seconds")
+
+
+def fhv_trips_by_base(spark: SparkSession, folder: str) -> DataFrame:
+    """For-hire trips per dispatching base and pickup month, base numbers normalised.
+
+    Base numbers arrive in mixed case and with stray blanks; they are trimmed
+    and upper-cased so one base is one group. ``spellings`` counts the raw
+    forms seen. A few bases carry most trips; partial aggregation collapses
+    each base to one row per task before the shuffle.
+    """
+    raw = F.col("dispatching_base_num")
+    f = _fhv(spark, folder).select(
+        F.upper(F.trim(raw)).alias("base_num"),
+        F.trunc(F.to_date("pickup_datetime"), "month").alias("trip_month"),
+        raw,
+        "SR_Flag",
+    )
+    return f.groupBy("base_num", "trip_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("SR_Flag") == "1").alias("shared_trips"),
+        F.count_distinct(raw).alias("spellings"),
+    )

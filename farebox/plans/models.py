@@ -248,3 +248,17 @@ def fact_fhv_trips(spark: SparkSession, folder: str, year: int = 2019) -> DataFr
 def dm_monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue mart per pickup zone name, month and service."""
     return build_monthly_zone_revenue(fact_trips(spark, folder))
+
+
+def borough_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and trips per pickup borough, pickup month and service, from the trip fact."""
+    fact = fact_trips(spark, folder)
+    return fact.groupBy(
+        F.col("pickup_borough").alias("borough"),
+        F.trunc(F.to_date("pickup_datetime"), "month").alias("revenue_month"),
+        "service_type",
+    ).agg(
+        F.sum("total_amount").cast(MONEY).alias("revenue_total_amount"),
+        F.sum("fare_amount").cast(MONEY).alias("revenue_fare"),
+        F.count(F.lit(1)).alias("trips"),
+    )

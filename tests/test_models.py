@@ -11,6 +11,7 @@ MODEL_JOBS = [
     "fact_trips",
     "fact_fhv_trips",
     "dm_monthly_zone_revenue",
+    "borough_monthly_revenue",
 ]
 
 
