@@ -26,6 +26,11 @@ def test_stream_matches_reference_sql(spark, sf01, module, name):
     assert_matches(getattr(module, name)(spark, sf01), sf01, name)
 
 
+@pytest.mark.parametrize("module,name", STREAM_JOBS, ids=[n for _, n in STREAM_JOBS])
+def test_stream_on_odd_rows(spark, odd, module, name):
+    assert_matches(getattr(module, name)(spark, odd), odd, name)
+
+
 YELLOW_DDL = "VendorID long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, PULocationID long, DOLocationID long"
 ZONES = [(1, "B", "A"), (2, "B", "B"), (3, "B", None)]
 
