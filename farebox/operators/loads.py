@@ -8,6 +8,7 @@ version and lets the schema grow (new columns are NULL for older rows).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +33,18 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: int | None = None
 
     def current_version(self) -> int | None:
+        """The version the pointer names (remembered after this object publishes one)."""
+        if self._known is not None:
+            return self._known
         try:
             row = self.spark.read.text(f"{self.root}/{POINTER}").first()
-        except Exception:
+        except AnalysisException:
             return None
-        return int(row[0]) if row else None
+        self._known = int(row[0]) if row else None
+        return self._known
 
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version:06d}"
@@ -55,6 +61,7 @@ class VersionedTable:
         self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{self.root}/{POINTER}"
         )
+        self._known = version
 
     def replace(self, df: DataFrame) -> None:
         """The table afterwards holds exactly the rows of ``df``."""
