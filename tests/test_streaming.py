@@ -123,3 +123,13 @@ def test_publish_keeps_null_fields_and_round_trips(spark, scratch):
     publish(encode_trips(trips), topic)
     back = [tuple(r) for r in decoded_fields(read_topic(spark, topic)).collect()]
     assert back == [("2019-10-01 00:26:02", None, 112, 196, None, 5.88, 0.0)]
+
+
+def test_destination_counts_by_arrival_time(spark):
+    from farebox.streaming.messages import destination_counts
+
+    # Made-up payloads for the test.
+    rows = [(b'{"DOLocationID": 7}',), (b'{"DOLocationID": 7}',), (b"not json",)]
+    df = spark.createDataFrame(rows, "value binary")
+    got = {r["DOLocationID"]: r["total_count"] for r in destination_counts(df, time_col=None).collect()}
+    assert got == {7: 2, None: 1}
