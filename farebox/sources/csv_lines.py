@@ -63,19 +63,30 @@ def files_of(lines: DataFrame, service: str, months: list[str] | None = None, ye
     return lines.filter(cond)
 
 
-_FIELDS_SCHEMA = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
+def split_fields(line: Column, width: int = MAX_FIELDS) -> Column:
+    """One CSV line to an array of ``width`` field texts (NULL for empty or missing fields).
 
-
-def split_fields(line: Column) -> Column:
-    """One CSV line to an array of field texts (NULL for empty or missing fields)."""
-    s = F.from_csv(line, _FIELDS_SCHEMA, {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false"})
-    return F.array(*[s[f"f{i}"] for i in range(MAX_FIELDS)])
+    Quoted fields keep their commas and lose their quotes; fields beyond
+    ``width`` are ignored.
+    """
+    schema = ", ".join(f"f{i} STRING" for i in range(width))
+    s = F.from_csv(line, schema, {"mode": "PERMISSIVE"})
+    return F.array(*[s[f"f{i}"] for i in range(width)])
 
 
 def header_names(lines: DataFrame) -> DataFrame:
-    """``(source_file, header)``: each file's column names, in file order."""
-    return lines.filter(F.col("line_number") == 1).select(
-        "source_file", F.filter(split_fields(F.col("line")), lambda x: x.isNotNull()).alias("header")
+    """``(source_file, header)``: each file's column names in file order.
+
+    Empty names stay as NULL entries so later columns keep their positions.
+    """
+    return lines.filter(F.col("line_number") == 1).select("source_file", split_fields(F.col("line")).alias("header"))
+
+
+def header_positions(lines: DataFrame, names: list[str]) -> DataFrame:
+    """``(source_file, __pos0, __pos1, ...)``: 1-based position of each name in a file's header, 0 if absent."""
+    headers = header_names(lines)
+    return headers.select(
+        "source_file", *[F.array_position("header", F.lit(n)).cast("int").alias(f"__pos{i}") for i, n in enumerate(names)]
     )
 
 
@@ -86,18 +97,23 @@ def records_by_header(
 ) -> DataFrame:
     """Parse record lines, binding each declared column to the field of that name.
 
-    A column absent from a file's header is NULL; a short line has NULL in its
-    missing fields. Values are cast leniently to the declared types.
+    The header side (one row per file) resolves every declared name to a
+    position once per file and is broadcast after a size check; each record
+    then only indexes its parsed fields. A column absent from a file's header
+    is NULL; a short line has NULL in its missing fields. Values are cast
+    leniently to the declared types.
     """
-    headers = bounded_broadcast(header_names(lines), MAX_FILES_BROADCAST)
+    names = [n for n, _ in columns]
+    positions = bounded_broadcast(header_positions(lines, names), MAX_FILES_BROADCAST)
+    width = positions.agg(F.greatest(*[F.max(f"__pos{i}") for i in range(len(names))], F.lit(1))).first()[0] or 1
     records = lines.filter(F.col("line_number") > 1).select(
-        "source_file", "line_number", split_fields(F.col("line")).alias("__fields")
+        "source_file", "line_number", split_fields(F.col("line"), int(width)).alias("__fields")
     )
-    joined = records.join(headers, "source_file", "inner")
+    joined = records.join(positions, "source_file", "inner")
     out = []
-    for name, dtype in columns:
-        pos = F.array_position(F.col("header"), F.lit(name))
-        text = F.when(pos > 0, F.get(F.col("__fields"), (pos - 1).cast("int")))
+    for i, (name, dtype) in enumerate(columns):
+        pos = F.col(f"__pos{i}")
+        text = F.when(pos > 0, F.get(F.col("__fields"), pos - 1))
         out.append(text_to(text, dtype).alias(name))
     return joined.select(*[F.col(k) for k in keep], *out)
 
@@ -108,6 +124,6 @@ def records_by_position(
     keep: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
     """Parse record lines binding fields to the declared columns by position."""
-    records = lines.filter(F.col("line_number") > 1).select(*keep, split_fields(F.col("line")).alias("__fields"))
+    records = lines.filter(F.col("line_number") > 1).select(*keep, split_fields(F.col("line"), len(columns)).alias("__fields"))
     out = [text_to(F.get(F.col("__fields"), i), dtype).alias(name) for i, (name, dtype) in enumerate(columns)]
     return records.select(*[F.col(k) for k in keep], *out)

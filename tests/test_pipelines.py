@@ -132,3 +132,18 @@ def test_header_binding_handles_reordered_and_short_lines(spark):
     got = [tuple(r)[1:] for r in records_by_header(lines, cols, keep=("line_number",)).collect()]
     ok, why = rows_equal(got, [(2, 3, 1.5, None), (1, 4, None, None), (None, None, None, None)])
     assert ok, why
+
+
+def test_header_with_an_empty_name_keeps_later_positions(spark):
+    from farebox.sources.csv_lines import records_by_header
+
+    # Made-up file lines for the test: the second header name is empty.
+    lines = spark.createDataFrame(
+        [
+            ("green_tripdata_2020-03-000.csv", 1, "VendorID,,trip_distance"),
+            ("green_tripdata_2020-03-000.csv", 2, '1,"x,y",4.5'),
+        ],
+        "source_file string, line_number long, line string",
+    )
+    cols = [("VendorID", schemas.L), ("trip_distance", schemas.D)]
+    assert [tuple(r) for r in records_by_header(lines, cols, keep=()).collect()] == [(1, 4.5)]
