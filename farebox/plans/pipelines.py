@@ -82,9 +82,17 @@ def green_taxi_etl(
         run = run_folder(spark, "green_taxi_etl")
         lake = lake_dir or f"{run}/lake"
         write_partitioned(cleaned, lake, ["lpep_pickup_date"], [GREEN_PICKUP])
+        # The batch's dates (at most one per calendar day) select its partitions
+        # when the lake also holds earlier loads.
+        days = [r[0] for r in cleaned.select("lpep_pickup_date").distinct().collect()]
     finally:
         cleaned.unpersist()
-    stored = spark.read.parquet(lake)
+    date = F.col("lpep_pickup_date")
+    known = [d for d in days if d is not None]
+    mine = date.isin(known) if known else F.lit(False)
+    if len(known) < len(days):
+        mine = mine | date.isNull()
+    stored = spark.read.parquet(lake).filter(mine)
     replace_table(stored, schema, table, jdbc_url=jdbc_url, location=None if jdbc_url else f"{run}/db")
     return stored
 

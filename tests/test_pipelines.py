@@ -147,3 +147,11 @@ def test_header_with_an_empty_name_keeps_later_positions(spark):
     )
     cols = [("VendorID", schemas.L), ("trip_distance", schemas.D)]
     assert [tuple(r) for r in records_by_header(lines, cols, keep=()).collect()] == [(1, 4.5)]
+
+
+def test_etl_returns_only_its_batch_from_a_shared_lake(spark, sf01, scratch):
+    lake = f"{scratch}/shared"
+    earlier = P.green_taxi_etl(spark, sf01, months=("2020-01",), lake_dir=lake).count()
+    batch = P.green_taxi_etl(spark, sf01, lake_dir=lake)
+    assert earlier > 0
+    assert_matches(batch, sf01, "green_taxi_etl")
