@@ -1,7 +1,7 @@
 import pytest
 
 from farebox.plans import adhoc
-from tests.oracle import assert_matches
+from tests.duckdb_compare import assert_matches
 
 ADHOC_JOBS = [
     "trips_on_day",

@@ -7,7 +7,7 @@ from farebox.functions.casts import lenient_long, money
 from farebox.functions.trips import payment_description, snake_case, surrogate_key, trip_seconds, whole_hours
 from farebox.plans import adhoc, models
 from farebox.plans.pipelines import clean_green_batch
-from tests.oracle import rows_equal
+from tests.duckdb_compare import rows_equal
 
 T0 = dt.datetime(2019, 1, 1, 10, 0, 0)
 

@@ -1,7 +1,7 @@
 import pytest
 
 from farebox.plans import models
-from tests.oracle import assert_matches
+from tests.duckdb_compare import assert_matches
 
 MODEL_JOBS = [
     "stg_green_tripdata",

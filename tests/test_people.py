@@ -2,7 +2,7 @@ import pytest
 
 from farebox.operators.loads import VersionedTable
 from farebox.plans import people
-from tests.oracle import assert_matches, rows_equal, spark_rows
+from tests.duckdb_compare import assert_matches, rows_equal, spark_rows
 
 
 @pytest.mark.parametrize("name", ["load_replace", "load_append", "load_merge"])

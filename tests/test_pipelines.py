@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from farebox import schemas
 from farebox.operators.quality import DataTestError
 from farebox.plans import pipelines as P
-from tests.oracle import assert_matches, rows_equal, spark_rows
+from tests.duckdb_compare import assert_matches, rows_equal, spark_rows
 
 PIPELINE_JOBS = [
     "green_taxi_etl",

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.quality import DataTestError
 from farebox.plans import quality
-from tests.oracle import assert_matches, duck
+from tests.duckdb_compare import assert_matches, duck
 
 QUALITY_JOBS = ["quality_report", "build_trip_models", "assert_clean_trips", "monthly_trips_by_service"]
 

@@ -4,7 +4,7 @@ import os
 from farebox import schemas
 from farebox.sinks.database import create_table_as, materialize, read_table_back, replace_table
 from farebox.sources import files
-from tests.oracle import rows_equal, spark_rows
+from tests.duckdb_compare import rows_equal, spark_rows
 
 
 def _write(path, text, compress=False):

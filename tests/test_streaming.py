@@ -7,7 +7,7 @@ from farebox.plans import adhoc
 from farebox.streaming import messages, views
 from farebox.streaming.state import BatchState
 from farebox.streaming.topics import Topic, decoded_fields, encode_trips, publish, read_topic
-from tests.oracle import assert_matches, rows_equal, spark_rows
+from tests.duckdb_compare import assert_matches, rows_equal, spark_rows
 
 STREAM_JOBS = [
     (messages, "stream_publish"),
