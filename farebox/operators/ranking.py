@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import single_row
+from farebox.session import checkpoint_root
 
 
 # Largest result ranked by a single window task; larger results are numbered
@@ -47,6 +48,7 @@ def distributed_row_number(df: DataFrame, name: str, order: list[Column]) -> Dat
     partition sizes are counted.
     """
     pid = "__pid"
+    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn(pid, F.spark_partition_id()).checkpoint()
     sizes = sorted_df.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(

@@ -50,20 +50,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    registered = _registered_checkpoint_dir(spark)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = registered
     if not root:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="farebox-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not registered:
+        # DataFrame.checkpoint() writes under the context's checkpoint folder.
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            pass
     return root
 
 
+def _registered_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark)
