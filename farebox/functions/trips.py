@@ -30,9 +30,18 @@ def payment_description(code: Column) -> Column:
 
 
 def surrogate_key(*cols: Column) -> Column:
-    """MD5 key over several columns; NULL parts are marked so (NULL,'a') != ('a',NULL)."""
-    parts = [F.coalesce(c.cast("string"), F.lit(NULL_MARK)) for c in cols]
-    return F.md5(F.concat_ws("-", *parts))
+    """MD5 key over several columns, equal exactly when all parts are equal.
+
+    Each part is written as ``<length>:<text>`` and a NULL part as a marker
+    that cannot start that way, so no two different part lists (including
+    (NULL, 'a') and ('a', NULL), or ('a-b', 'c') and ('a', 'b-c')) share a key
+    text.
+    """
+    parts = []
+    for c in cols:
+        text = c.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit(NULL_MARK)))
+    return F.md5(F.concat_ws("|", *parts))
 
 
 def trip_seconds(pickup: Column, dropoff: Column) -> Column:

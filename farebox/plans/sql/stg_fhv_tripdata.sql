@@ -1,7 +1,7 @@
 -- Staged for-hire trips picked up in 2019, repeats kept.
 SELECT
-    md5(concat_ws('-', coalesce(CAST(dispatching_base_num AS VARCHAR), '_null_'),
-                       coalesce(CAST(pickup_datetime AS VARCHAR), '_null_'))) AS tripid,
+    md5(concat_ws('|', coalesce(CAST(length(CAST(dispatching_base_num AS VARCHAR)) AS VARCHAR) || ':' || CAST(dispatching_base_num AS VARCHAR), '_null_'),
+                       coalesce(CAST(length(CAST(pickup_datetime AS VARCHAR)) AS VARCHAR) || ':' || CAST(pickup_datetime AS VARCHAR), '_null_'))) AS tripid,
     dispatching_base_num,
     TRY_CAST(SR_Flag AS DECIMAL(38,9)) AS is_shared,
     Affiliated_base_number AS affiliated_base_number,

@@ -12,8 +12,8 @@ WITH ranked AS (
     WHERE VendorID IS NOT NULL
 )
 SELECT
-    md5(concat_ws('-', coalesce(CAST(VendorID AS VARCHAR), '_null_'),
-                       coalesce(CAST(lpep_pickup_datetime AS VARCHAR), '_null_'))) AS tripid,
+    md5(concat_ws('|', coalesce(CAST(length(CAST(VendorID AS VARCHAR)) AS VARCHAR) || ':' || CAST(VendorID AS VARCHAR), '_null_'),
+                       coalesce(CAST(length(CAST(lpep_pickup_datetime AS VARCHAR)) AS VARCHAR) || ':' || CAST(lpep_pickup_datetime AS VARCHAR), '_null_'))) AS tripid,
     CAST(VendorID AS BIGINT) AS vendorid,
     CAST(RatecodeID AS BIGINT) AS ratecodeid,
     CAST(PULocationID AS BIGINT) AS pickup_locationid,
