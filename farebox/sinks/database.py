@@ -22,8 +22,13 @@ def replace_table(
     batch_rows: int = 100_000,
     location: str | None = None,
     properties: dict[str, str] | None = None,
+    max_connections: int = 8,
 ) -> None:
-    """Replace ``schema.table`` with the rows of ``df``."""
+    """Replace ``schema.table`` with the rows of ``df``.
+
+    Over JDBC at most ``max_connections`` tasks write at once (Spark coalesces
+    to that many partitions), so a large cluster does not flood the database.
+    """
     name = f"{schema}.{table}"
     if jdbc_url:
         writer = (
@@ -32,6 +37,7 @@ def replace_table(
             .option("url", jdbc_url)
             .option("dbtable", name)
             .option("batchsize", str(batch_rows))
+            .option("numPartitions", str(max_connections))
             .option("sessionInitStatement", f"CREATE SCHEMA IF NOT EXISTS {schema}")
         )
         for key, value in (properties or {}).items():
