@@ -224,7 +224,12 @@ def reload_trips_date_range(
 def fhv_month_six_files(
     spark: SparkSession, folder: str, month: str = "2019-10", out_dir: str | None = None, files: int = 6
 ) -> DataFrame:
-    """One month of for-hire CSV, bound by position, rewritten as ``files`` Parquet files."""
+    """One month of for-hire CSV, bound by position, rewritten as ``files`` Parquet files.
+
+    A round-robin repartition gives every file an equal share of the rows; a
+    month with fewer records than ``files`` yields one file per record. The
+    average file size is logged.
+    """
     lines = files_of(_lines(spark, folder), "fhv", months=[month])
     parsed = records_by_position(lines, schemas.FHV_COLUMNS)
     out = out_dir or f"{run_folder(spark, 'fhv_month')}/parquet"
