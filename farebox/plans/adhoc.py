@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.casts import MONEY
-from farebox.functions.dates import day_start, in_month, in_year, ntz, on_day
+from farebox.functions.dates import day_start, in_month, in_year, month_start, ntz, on_day
 from farebox.functions.trips import trip_seconds, whole_hours
 from farebox.operators.joins import join_zone
 from farebox.operators.ranking import rank_bounded, rows_at_max, rows_at_max_bounded, top_k
@@ -286,3 +286,28 @@ def fhv_trips_by_base(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("SR_Flag") == "1").alias("shared_trips"),
         F.count_distinct(raw).alias("spellings"),
     )
+
+
+def approx_distinct_pickup_zones(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct pickup zones per service and pickup month (HyperLogLog++).
+
+    Each task keeps a fixed-size sketch per group, so the cost does not grow
+    with the number of trips per zone; ``rsd`` is the target relative error.
+    """
+    parts = [
+        ("Yellow", "yellow_trips", "tpep_pickup_datetime", "PULocationID"),
+        ("Green", "green_trips", "lpep_pickup_datetime", "PULocationID"),
+        ("FHV", "fhv_trips", "pickup_datetime", "PUlocationID"),
+    ]
+    frames = [
+        read_table(spark, folder, table).select(
+            F.lit(service).alias("service"),
+            month_start(ts).alias("pickup_month"),
+            F.col(zone).cast("bigint").alias("zone"),
+        )
+        for service, table, ts, zone in parts
+    ]
+    trips = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    return trips.groupBy("service", "pickup_month").agg(
+        F.approx_count_distinct("zone", rsd).cast("bigint").alias("approx_zones")
+    )

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.casts import MONEY, money
+from farebox.functions.dates import month_start
 from farebox.functions.trips import payment_description, surrogate_key
 from farebox.operators.dedup import asc_nulls_last, first_per_key
 from farebox.operators.joins import join_zone
+from farebox.operators.ranking import rank_within
 from farebox.sources.tables import read_table
 
 MONEY_COLUMNS = [
@@ -262,3 +264,13 @@ def borough_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("fare_amount").cast(MONEY).alias("revenue_fare"),
         F.count(F.lit(1)).alias("trips"),
     )
+
+
+def monthly_trips_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per month for Green, Yellow and FHV from the facts, ranked within each month."""
+    taxi = fact_trips(spark, folder).select("service_type", month_start("pickup_datetime").alias("trip_month"))
+    fhv = fact_fhv_trips(spark, folder).select(
+        F.lit("FHV").alias("service_type"), month_start("pickup_datetime").alias("trip_month")
+    )
+    counts = taxi.unionByName(fhv).groupBy("service_type", "trip_month").agg(F.count(F.lit(1)).alias("trips"))
+    return rank_within(counts, "rank_in_month", ["trip_month"], [F.col("trips").desc()], dense=True)

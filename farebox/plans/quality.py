@@ -12,10 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import month_start
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.quality import DataTestError, clean_batch_counts, raise_on_errors
-from farebox.operators.ranking import rank_within
 from farebox.plans import models
 from farebox.session import run_folder
 from farebox.sources.tables import read_table
@@ -183,47 +181,10 @@ def assert_clean_trips(spark: SparkSession, folder: str, vendors: tuple[int, ...
     return clean_batch_counts(green, "VendorID", "passenger_count", "trip_distance", list(vendors))
 
 
-def monthly_trips_by_service(spark: SparkSession, folder: str) -> DataFrame:
-    """Trips per month for Green, Yellow and FHV from the facts, ranked within each month."""
-    taxi = models.fact_trips(spark, folder).select("service_type", month_start("pickup_datetime").alias("trip_month"))
-    fhv = models.fact_fhv_trips(spark, folder).select(
-        F.lit("FHV").alias("service_type"), month_start("pickup_datetime").alias("trip_month")
-    )
-    counts = taxi.unionByName(fhv).groupBy("service_type", "trip_month").agg(F.count(F.lit(1)).alias("trips"))
-    return rank_within(counts, "rank_in_month", ["trip_month"], [F.col("trips").desc()], dense=True)
-
-
-def approx_distinct_pickup_zones(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct pickup zones per service and pickup month (HyperLogLog++).
-
-    Each task keeps a fixed-size sketch per group, so the cost does not grow
-    with the number of trips per zone; ``rsd`` is the target relative error.
-    """
-    parts = [
-        ("Yellow", "yellow_trips", "tpep_pickup_datetime", "PULocationID"),
-        ("Green", "green_trips", "lpep_pickup_datetime", "PULocationID"),
-        ("FHV", "fhv_trips", "pickup_datetime", "PUlocationID"),
-    ]
-    frames = [
-        read_table(spark, folder, table).select(
-            F.lit(service).alias("service"),
-            month_start(ts).alias("pickup_month"),
-            F.col(zone).cast("bigint").alias("zone"),
-        )
-        for service, table, ts, zone in parts
-    ]
-    trips = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    return trips.groupBy("service", "pickup_month").agg(
-        F.approx_count_distinct("zone", rsd).cast("bigint").alias("approx_zones")
-    )
-
-
 __all__ = [
     "DataTestError",
-    "approx_distinct_pickup_zones",
     "assert_clean_trips",
     "build_trip_models",
-    "monthly_trips_by_service",
     "quality_report",
     "run_suite",
 ]

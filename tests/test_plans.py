@@ -2,7 +2,7 @@
 
 import pytest
 
-from farebox.plans import adhoc, models, quality
+from farebox.plans import adhoc, models
 
 
 def _plan(spark, df) -> str:
@@ -18,7 +18,7 @@ BATCH_JOBS = [
     (adhoc, "zone_pair_trip_stats"),
     (adhoc, "trailing_window_pickups"),
     (adhoc, "latest_dropoff_zones"),
-    (quality, "monthly_trips_by_service"),
+    (models, "monthly_trips_by_service"),
 ]
 
 

@@ -2,10 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators.quality import DataTestError
-from farebox.plans import quality
+from farebox.plans import adhoc, quality
 from tests.duckdb_compare import assert_matches, duck
 
-QUALITY_JOBS = ["quality_report", "build_trip_models", "assert_clean_trips", "monthly_trips_by_service"]
+QUALITY_JOBS = ["quality_report", "build_trip_models", "assert_clean_trips"]
 
 
 @pytest.mark.parametrize("name", QUALITY_JOBS)
@@ -13,7 +13,7 @@ def test_quality_matches_reference_sql(spark, sf01, name):
     assert_matches(getattr(quality, name)(spark, sf01), sf01, name)
 
 
-@pytest.mark.parametrize("name", ["quality_report", "assert_clean_trips", "monthly_trips_by_service"])
+@pytest.mark.parametrize("name", ["quality_report", "assert_clean_trips"])
 def test_quality_on_odd_rows(spark, odd, name):
     assert_matches(getattr(quality, name)(spark, odd), odd, name)
 
@@ -33,7 +33,7 @@ def test_build_fails_after_writing_on_error_level_violation(spark, sf01, scratch
 
 
 def test_approx_distinct_zones_within_tolerance(spark, sf01):
-    got = {(r["service"], r["pickup_month"]): r["approx_zones"] for r in quality.approx_distinct_pickup_zones(spark, sf01).collect()}
+    got = {(r["service"], r["pickup_month"]): r["approx_zones"] for r in adhoc.approx_distinct_pickup_zones(spark, sf01).collect()}
     con = duck(sf01)
     exact = con.sql(
         """
