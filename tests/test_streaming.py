@@ -133,3 +133,20 @@ def test_destination_counts_by_arrival_time(spark):
     df = spark.createDataFrame(rows, "value binary")
     got = {r["DOLocationID"]: r["total_count"] for r in destination_counts(df, time_col=None).collect()}
     assert got == {7: 2, None: 1}
+
+
+def test_first_row_routine_records_each_batch_first_message(spark, scratch):
+    from farebox.streaming.messages import first_row_routine
+
+    routine = first_row_routine(f"{scratch}/first")
+    cols = "partition int, offset long, PULocationID int"
+    routine(spark.createDataFrame([(1, 5, 10), (0, 9, 11), (0, 7, 12)], cols), 0)
+    routine(spark.createDataFrame([(2, 1, 13), (1, 6, 14)], cols), 1)
+    routine(spark.createDataFrame([], cols), 2)  # an empty batch records nothing
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/first").select("batch_id", "partition", "offset", "PULocationID").collect())
+    assert got == [(0, 0, 7, 12), (1, 1, 6, 14)]
+
+
+def test_foreach_batch_job_covers_every_batch(spark, sf001):
+    got = messages.stream_foreach_batch(spark, sf001)
+    assert got.select("batch_id").distinct().count() == got.count() >= 2
