@@ -116,22 +116,26 @@ def _fhv(spark, folder):
     return read_table(spark, folder, "fhv_trips")
 
 
-def fhv_trips_on_day(spark: SparkSession, folder: str, day: str = "2019-10-15") -> DataFrame:
-    """For-hire pickups on one day, by calendar date and by a to-the-second range.
+def pickups_on_day(trips: DataFrame, day: str | dt.date, ts: str = "pickup_datetime") -> DataFrame:
+    """Pickups on one day, by calendar date and by a to-the-second range.
 
     The second count uses the inclusive range 00:00:00 to 23:59:59, so a
     pickup in the last fraction of a second of the day is left out.
     """
     start = day_start(day)
     last_second = start + dt.timedelta(days=1, seconds=-1)
-    ts = F.col("pickup_datetime")
-    f = _fhv(spark, folder).filter(on_day(ts, day)).select(ts)
-    return f.agg(
+    t = F.col(ts)
+    return trips.filter(on_day(t, day)).select(t).agg(
         F.count(F.lit(1)).alias("by_date"),
-        F.count_if(ts.between(ntz(start), ntz(last_second))).alias("by_timestamp_range"),
+        F.count_if(t.between(ntz(start), ntz(last_second))).alias("by_timestamp_range"),
     )
 
 
+def fhv_trips_on_day(spark: SparkSession, folder: str, day: str = "2019-10-15") -> DataFrame:
+    """For-hire pickups on one day, by calendar date and by the to-the-second range."""
+    return pickups_on_day(_fhv(spark, folder), day)
+
+
 def _fhv_with_duration(spark, folder):
     f = _fhv(spark, folder).filter(F.col("pickup_datetime").isNotNull() & F.col("dropOff_datetime").isNotNull())
     return f.withColumn("duration_seconds", trip_seconds(F.col("pickup_datetime"), F.col("dropOff_datetime")))

@@ -139,3 +139,10 @@ def test_distributed_row_number_matches_single_task_rank(spark):
     got = {(r["k"], r["id"]): r["r"] for r in distributed_row_number(df, "r", order).collect()}
     want = sorted(((r["k"], r["id"]) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert [got[t] for t in want] == list(range(1, 5001))
+
+
+def test_last_fraction_of_a_second_counts_for_the_day_but_not_the_range(spark):
+    rows = [(dt.datetime(2019, 10, 15, 23, 59, 59, 500000),), (dt.datetime(2019, 10, 15, 0, 0, 0),), (dt.datetime(2019, 10, 16, 0, 0, 0),)]
+    df = spark.createDataFrame(rows, "pickup_datetime timestamp_ntz")
+    r = adhoc.pickups_on_day(df, "2019-10-15").first()
+    assert (r["by_date"], r["by_timestamp_range"]) == (2, 1)
