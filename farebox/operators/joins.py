@@ -34,20 +34,27 @@ def join_zone(
     columns: dict[str, str],
     how: str = "left",
     zone_filter: Column | None = None,
+    checked: bool = False,
 ) -> DataFrame:
     """Attach zone attributes to each trip by id.
 
     ``columns`` maps zone column -> output name. ``how`` is 'left' (keep
     unmatched trips with NULLs) or 'inner' (drop them). ``zone_filter``
-    restricts which zones may match (e.g. known boroughs only).
+    restricts which zones may match (e.g. known boroughs only). With
+    ``checked`` the zones come from ``checked_zones`` and are not sized again.
     """
     z = zones if zone_filter is None else zones.filter(zone_filter)
     alias = f"__z_{trip_key}"
     z = z.select(F.col(zone_key).alias(alias), *[F.col(c).alias(o) for c, o in columns.items()])
-    joined = trips.join(bounded_broadcast(z), trips[trip_key] == z[alias], how)
+    joined = trips.join(z if checked else bounded_broadcast(z), trips[trip_key] == z[alias], how)
     return joined.drop(alias)
 
 
+def checked_zones(zones: DataFrame, zone_filter: Column | None = None) -> DataFrame:
+    """Size-check a zone frame once, for several ``join_zone(..., checked=True)`` calls."""
+    return bounded_broadcast(zones if zone_filter is None else zones.filter(zone_filter))
+
+
 def join_one_row(df: DataFrame, one_row: DataFrame, cond) -> DataFrame:
     """Join every row of ``df`` to a one-row aggregate (scalar subquery)."""
     return df.join(single_row(one_row), cond, "inner")

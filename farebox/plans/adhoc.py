@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farebox.functions.casts import MONEY
 from farebox.functions.dates import day_start, in_month, in_year, month_start, ntz, on_day
 from farebox.functions.trips import trip_seconds, whole_hours
-from farebox.operators.joins import join_zone
+from farebox.operators.joins import checked_zones, join_zone
 from farebox.operators.ranking import rank_bounded, rows_at_max, rows_at_max_bounded, top_k
 from farebox.sources.tables import read_table
 
@@ -250,8 +250,9 @@ def zone_pair_stats(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "DOLocationID",
         trip_seconds(F.col(YELLOW_PICKUP), F.col(YELLOW_DROPOFF)).alias("secs"),
     )
-    t = join_zone(t, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"}, how="inner")
-    t = join_zone(t, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="inner")
+    zones = checked_zones(zones)
+    t = join_zone(t, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"}, how="inner", checked=True)
+    t = join_zone(t, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="inner", checked=True)
     return t.groupBy("pickup_zone", "dropoff_zone").agg(
         F.min("secs").alias("min_trip_seconds"),
         F.max("secs").alias("max_trip_seconds"),

@@ -17,7 +17,7 @@ from farebox.functions.casts import MONEY, money
 from farebox.functions.dates import month_start
 from farebox.functions.trips import payment_description, surrogate_key
 from farebox.operators.dedup import asc_nulls_last, first_per_key
-from farebox.operators.joins import join_zone
+from farebox.operators.joins import checked_zones, join_zone
 from farebox.operators.ranking import rank_within
 from farebox.sources.tables import read_table
 
@@ -147,13 +147,14 @@ def known_borough():
 
 def with_both_zones(trips: DataFrame, dim: DataFrame) -> DataFrame:
     """Inner-join pickup and dropoff zones, keeping only known boroughs."""
+    known = checked_zones(dim, known_borough())
     out = join_zone(
-        trips, dim, "pickup_locationid", "locationid",
-        {"borough": "pickup_borough", "zone": "pickup_zone"}, how="inner", zone_filter=known_borough(),
+        trips, known, "pickup_locationid", "locationid",
+        {"borough": "pickup_borough", "zone": "pickup_zone"}, how="inner", checked=True,
     )
     return join_zone(
-        out, dim, "dropoff_locationid", "locationid",
-        {"borough": "dropoff_borough", "zone": "dropoff_zone"}, how="inner", zone_filter=known_borough(),
+        out, known, "dropoff_locationid", "locationid",
+        {"borough": "dropoff_borough", "zone": "dropoff_zone"}, how="inner", checked=True,
     )
 
 

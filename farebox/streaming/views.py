@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import join_zone
+from farebox.operators.joins import checked_zones, join_zone
 from farebox.operators.ranking import rank_bounded, rows_at_max
 from farebox.plans.adhoc import YELLOW_DROPOFF, YELLOW_PICKUP
 from farebox.session import run_folder
@@ -155,8 +155,9 @@ def zone_pair_aggregate(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "DOLocationID",
         F.timestamp_diff("SECOND", F.col(YELLOW_PICKUP), F.col(YELLOW_DROPOFF)).alias("secs"),
     )
-    t = join_zone(t, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"}, how="inner")
-    t = join_zone(t, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="inner")
+    zones = checked_zones(zones)
+    t = join_zone(t, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"}, how="inner", checked=True)
+    t = join_zone(t, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="inner", checked=True)
     return t.groupBy("pickup_zone", "dropoff_zone").agg(
         F.min("secs").alias("min_trip_seconds"),
         F.max("secs").alias("max_trip_seconds"),
