@@ -39,7 +39,7 @@ def _trip_stream(spark: SparkSession, folder: str, schema, files_per_trigger: in
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(folder)
 
 
-def _drain(spark, source: DataFrame, feed: str, parts: int, start) -> None:
+def _drain(source: DataFrame, feed: str, parts: int, start) -> None:
     for part in range(parts):
         feed_records(source, feed, part, parts)
         run_available(start)
@@ -85,7 +85,7 @@ def mv_latest_dropoff(spark: SparkSession, folder: str, parts: int = 2) -> DataF
             .start()
         )
 
-    _drain(spark, yellow, feed, parts, start)
+    _drain(yellow, feed, parts, start)
     return latest_dropoff_view(state, read_table(spark, folder, "zones"))
 
 
@@ -136,7 +136,7 @@ def mv_busiest_zones(spark: SparkSession, folder: str, hours: float = 17, parts:
             .start()
         )
 
-    _drain(spark, yellow, feed, parts, start)
+    _drain(yellow, feed, parts, start)
     return busiest_zones_view(state, read_table(spark, folder, "zones"))
 
 
@@ -194,7 +194,7 @@ def _zone_pair_totals(spark: SparkSession, folder: str, parts: int) -> DataFrame
             .start()
         )
 
-    _drain(spark, yellow, feed, parts, start)
+    _drain(yellow, feed, parts, start)
     return state.read_latest(PAIR_SCHEMA)
 
 
