@@ -146,3 +146,17 @@ def test_last_fraction_of_a_second_counts_for_the_day_but_not_the_range(spark):
     df = spark.createDataFrame(rows, "pickup_datetime timestamp_ntz")
     r = adhoc.pickups_on_day(df, "2019-10-15").first()
     assert (r["by_date"], r["by_timestamp_range"]) == (2, 1)
+
+
+def test_rank_all_switches_to_distributed_numbering_above_the_bound(spark, monkeypatch):
+    from farebox.operators import ranking
+    from farebox.streaming.messages import ranked_destinations
+
+    rows = [(i % 13, (i * 7) % 5, 1 + i % 4) for i in range(200)]
+    counts = spark.createDataFrame(rows, "window_start long, DOLocationID int, total_count bigint").dropDuplicates(
+        ["window_start", "DOLocationID"]
+    )
+    small = {(r["window_start"], r["DOLocationID"]): r["count_rank"] for r in ranked_destinations(counts).collect()}
+    monkeypatch.setattr(ranking, "SINGLE_TASK_RANK_ROWS", 5)
+    large = {(r["window_start"], r["DOLocationID"]): r["count_rank"] for r in ranked_destinations(counts).collect()}
+    assert small == large and sorted(small.values()) == list(range(1, len(small) + 1))
