@@ -316,3 +316,31 @@ def approx_distinct_pickup_zones(spark: SparkSession, folder: str, rsd: float =
     return trips.groupBy("service", "pickup_month").agg(
         F.approx_count_distinct("zone", rsd).cast("bigint").alias("approx_zones")
     )
+
+
+def zone_pair_duration_percentiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 95th-percentile trip seconds per directed zone-name pair.
+
+    ``percentile_approx`` keeps a fixed-size summary per group on each task
+    and merges them after the shuffle, so a busy pair costs no more memory
+    than a quiet one; the rank error is at most ``trips / accuracy``. A pair
+    whose 95th percentile sits far above its median has a long tail worth a
+    look, without fixing a ratio in advance.
+    """
+    t = _yellow(spark, folder).select(
+        "PULocationID", "DOLocationID", trip_seconds(F.col(YELLOW_PICKUP), F.col(YELLOW_DROPOFF)).alias("secs")
+    )
+    zones = checked_zones(_zones(spark, folder))
+    t = join_zone(t, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"}, how="inner", checked=True)
+    t = join_zone(t, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="inner", checked=True)
+    out = t.groupBy("pickup_zone", "dropoff_zone").agg(
+        F.percentile_approx("secs", [0.5, 0.95], accuracy).alias("p"),
+        F.count(F.lit(1)).alias("trips"),
+    )
+    return out.select(
+        "pickup_zone",
+        "dropoff_zone",
+        F.col("p")[0].alias("median_trip_seconds"),
+        F.col("p")[1].alias("p95_trip_seconds"),
+        "trips",
+    )
