@@ -155,3 +155,17 @@ def test_etl_returns_only_its_batch_from_a_shared_lake(spark, sf01, scratch):
     batch = P.green_taxi_etl(spark, sf01, lake_dir=lake)
     assert earlier > 0
     assert_matches(batch, sf01, "green_taxi_etl")
+
+
+def test_clustered_table_files_are_sorted_by_pickup_zone(spark, sf01, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    table = f"{scratch}/clustered"
+    P.partition_cluster_trips(spark, sf01, table_dir=table)
+    files = glob.glob(f"{table}/pickup_date=*/*.parquet")
+    assert files
+    for f in files:
+        zones = pq.read_table(f, columns=["PULocationID"]).column(0).to_pylist()
+        assert zones == sorted(zones), f
