@@ -50,3 +50,14 @@ def test_tail_is_a_per_task_top_k(spark, sf001):
 def test_aggregations_are_partial_before_the_shuffle(spark, sf001):
     plan = _plan(spark, models.dm_monthly_zone_revenue(spark, sf001))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_june_query_filters_on_the_partition_column(spark, sf001):
+    from farebox.plans import pipelines
+
+    import re
+
+    plan = _plan(spark, pipelines.june_distinct_zones(spark, sf001))
+    filters = re.search(r"PartitionFilters: \[(.*)\]", plan).group(1)
+    assert re.search(r"pickup_date#\d+ >= 2020-06-01", filters)
+    assert re.search(r"pickup_date#\d+ <= 2020-06-30", filters)
