@@ -169,3 +169,14 @@ def test_clustered_table_files_are_sorted_by_pickup_zone(spark, sf01, scratch):
     for f in files:
         zones = pq.read_table(f, columns=["PULocationID"]).column(0).to_pylist()
         assert zones == sorted(zones), f
+
+
+def test_ingest_writes_zone_table_unchanged(spark, sf01):
+    from farebox.sinks.database import read_table_back
+
+    P.ingest_trips_and_zones(spark, sf01, schema="ingest_check", zones_table="zones")
+    stored = read_table_back(spark, "ingest_check", "zones")
+    source = spark.read.parquet(f"{sf01}/zones.parquet")
+    assert stored.columns == source.columns and stored.dtypes == source.dtypes
+    ok, why = rows_equal(spark_rows(stored), spark_rows(source))
+    assert ok, why
