@@ -51,3 +51,20 @@ def test_merge_rejects_null_keys_and_null_overwrites(spark, scratch):
     t.merge(incoming, "ID", [F.col("Name").desc()])
     ok, why = rows_equal(spark_rows(t.read().select("ID", "Name", "Occupation")), [(1, "c", None)])
     assert ok, why
+
+
+def test_append_keeps_earlier_files_and_merge_publishes_new_versions(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    root = f"{scratch}/v"
+    t = VersionedTable(spark, root)
+    t.replace(_batch1(spark))
+    first = sorted(f for f in os.listdir(f"{root}/version=000001") if f.endswith(".parquet"))
+    t.append(_batch2(spark))
+    after = sorted(f for f in os.listdir(f"{root}/version=000001") if f.endswith(".parquet"))
+    assert set(first) < set(after)
+    t.merge(_batch2(spark), "ID", [F.col("Name").desc()])
+    assert t.current_version() == 2 and os.path.isdir(f"{root}/version=000002")
+    assert VersionedTable(spark, root).current_version() == 2

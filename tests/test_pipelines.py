@@ -180,3 +180,19 @@ def test_ingest_writes_zone_table_unchanged(spark, sf01):
     assert stored.columns == source.columns and stored.dtypes == source.dtypes
     ok, why = rows_equal(spark_rows(stored), spark_rows(source))
     assert ok, why
+
+
+def test_etl_database_table_holds_the_lake_rows(spark, sf01):
+    from farebox.sinks.database import read_table_back
+
+    lake_rows = spark_rows(P.green_taxi_etl(spark, sf01, schema="etl_check", table="green_taxi"))
+    ok, why = rows_equal(spark_rows(read_table_back(spark, "etl_check", "green_taxi")), lake_rows)
+    assert ok, why
+
+
+def test_six_file_report(spark, sf01, scratch):
+    from farebox.sinks.lake import average_file_size
+
+    P.fhv_month_six_files(spark, sf01, out_dir=f"{scratch}/six")
+    r = average_file_size(spark, f"{scratch}/six").first()
+    assert r["files"] == 6 and r["avg_bytes"] > 0
