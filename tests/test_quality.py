@@ -58,3 +58,38 @@ def test_clean_batch_flags_nan_and_unknown_vendor(spark):
     r = clean_batch_counts(df, "v", "p", "d", [1, 2]).first()
     assert (r["unknown_vendor"], r["bad_passengers"], r["bad_distance"], r["passed"]) == (2, 2, 3, False)
     assert clean_batch_counts(df.filter(F.col("v") == 1), "v", "p", "d", [1, 2]).first()["passed"]
+
+
+def test_check_operators_return_violating_rows(spark):
+    from farebox.operators.quality import (
+        DataTest,
+        check_accepted_values,
+        check_not_null,
+        check_relationships,
+        check_unique,
+        failure_counts,
+    )
+
+    trips = spark.createDataFrame(
+        [("a", 1, 1), ("a", 2, 7), ("b", None, 0), (None, 300, None), (None, 300, 2)],
+        "tripid string, zone long, payment long",
+    )
+    zones = spark.createDataFrame([(1,), (2,)], "LocationID int")
+    assert [tuple(r) for r in check_unique(trips, "tripid").collect()] == [("a", 2)]
+    assert check_not_null(trips, "tripid").count() == 2
+    assert sorted(r["zone"] for r in check_relationships(trips, "zone", zones, "LocationID").collect()) == [300, 300]
+    assert sorted(r["payment"] for r in check_accepted_values(trips, "payment", [1, 2, 3, 4, 5, 6]).collect()) == [0, 7]
+    report = failure_counts(
+        [
+            DataTest("trips", "unique", "tripid", "warn", check_unique(trips, "tripid")),
+            DataTest("trips", "relationships", "zone", "error", check_relationships(trips, "zone", zones, "LocationID")),
+        ]
+    )
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("trips", "relationships", "zone", "error", 2),
+        ("trips", "unique", "tripid", "warn", 1),
+    ]
+    from farebox.operators.quality import raise_on_errors
+
+    with pytest.raises(DataTestError):
+        raise_on_errors(report.collect())
