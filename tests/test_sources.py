@@ -85,3 +85,15 @@ def test_sql_over_views_and_tables(spark, scratch):
     replace_table(trips, "farebox_test_db", "trips", location=f"{scratch}/db")
     replace_table(trips.limit(1), "farebox_test_db", "trips", location=f"{scratch}/db")
     assert read_table_back(spark, "farebox_test_db", "trips").count() == 1
+
+
+def test_external_table_and_views_query_files_in_place(spark, sf001):
+    from farebox.sources.tables import external_table, register_views
+
+    external_table(spark, "green_ext", f"{sf001}/green_*.parquet")
+    n_ext = spark.sql("SELECT count(*) FROM green_ext").first()[0]
+    register_views(spark, sf001, ["green_trips", "zones"])
+    n_view = spark.sql("SELECT count(*) FROM green_trips").first()[0]
+    assert n_ext == n_view == spark.read.parquet(f"{sf001}/green_trips.parquet").count()
+    joined = spark.sql("SELECT z.Borough, count(*) FROM green_trips g JOIN zones z ON g.PULocationID = z.LocationID GROUP BY 1")
+    assert joined.count() > 0
