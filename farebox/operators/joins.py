@@ -53,8 +53,3 @@ def join_zone(
 def checked_zones(zones: DataFrame, zone_filter: Column | None = None) -> DataFrame:
     """Size-check a zone frame once, for several ``join_zone(..., checked=True)`` calls."""
     return bounded_broadcast(zones if zone_filter is None else zones.filter(zone_filter))
-
-
-def join_one_row(df: DataFrame, one_row: DataFrame, cond) -> DataFrame:
-    """Join every row of ``df`` to a one-row aggregate (scalar subquery)."""
-    return df.join(single_row(one_row), cond, "inner")

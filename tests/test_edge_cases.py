@@ -160,3 +160,15 @@ def test_rank_all_switches_to_distributed_numbering_above_the_bound(spark, monke
     monkeypatch.setattr(ranking, "SINGLE_TASK_RANK_ROWS", 5)
     large = {(r["window_start"], r["DOLocationID"]): r["count_rank"] for r in ranked_destinations(counts).collect()}
     assert small == large and sorted(small.values()) == list(range(1, len(small) + 1))
+
+
+def test_date_range_and_file_name_helpers(spark):
+    from farebox.functions.dates import in_dates
+    from farebox.sources.csv_lines import file_month, file_month_start, file_service, file_year
+
+    rows = [(dt.datetime(2020, 6, 1, 0, 0),), (dt.datetime(2020, 6, 30, 23, 59, 59, 900000),), (dt.datetime(2020, 7, 1),)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz")
+    assert df.filter(in_dates("t", "2020-06-01", "2020-06-30")).count() == 2
+    names = spark.createDataFrame([("fhv_tripdata_2019-10-003.csv",), ("green_tripdata_2020-01.csv",)], "n string")
+    got = [tuple(r) for r in names.select(file_service(F.col("n")), file_year(F.col("n")), file_month(F.col("n")), file_month_start(F.col("n"))).collect()]
+    assert got == [("fhv", 2019, 10, dt.date(2019, 10, 1)), ("green", 2020, 1, dt.date(2020, 1, 1))]
