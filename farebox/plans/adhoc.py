@@ -344,3 +344,18 @@ def zone_pair_duration_percentiles(spark: SparkSession, folder: str, accuracy: i
         F.col("p")[1].alias("p95_trip_seconds"),
         "trips",
     )
+
+
+def fhv_shared_ride_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, shared trips and the shared share per for-hire pickup zone name and month.
+
+    Unmatched or missing pickup ids form the NULL zone group; a ride is shared
+    when its flag is '1'.
+    """
+    f = _fhv(spark, folder).select("PUlocationID", "pickup_datetime", "SR_Flag")
+    f = join_zone(f, _zones(spark, folder), "PUlocationID", "LocationID", {"Zone": "zone"}, how="left")
+    out = f.groupBy("zone", month_start("pickup_datetime").alias("trip_month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("SR_Flag") == "1").alias("shared_trips"),
+    )
+    return out.withColumn("shared_share", F.col("shared_trips") / F.col("trips"))

@@ -22,6 +22,7 @@ ADHOC_JOBS = [
     "zone_pair_trip_stats",
     "slowest_zone_pair",
     "fhv_trips_by_base",
+    "fhv_shared_ride_share",
 ]
 
 
