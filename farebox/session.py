@@ -8,7 +8,6 @@ for every run; nothing outside it is ever removed.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,48 +37,31 @@ def build_session(master: str | None = None, app_name: str = "farebox", **conf:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.master", "local").startswith("local")
+    """Whether all tasks run inside this process; an unknown master counts as a cluster."""
+    master = spark.conf.get("spark.master", "")
+    return master == "local" or master.startswith("local[")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. When it is unset and the session runs
-    in local mode, a new temporary folder is created and registered; on a
-    cluster an unset value is an error, because a machine-local folder is not
-    visible to other executors.
+    Read from ``spark.checkpoint.dir``, else from the context. When neither
+    names a folder and the session runs in local mode, a new temporary folder
+    is registered; on a cluster that is an error, because a machine-local
+    folder is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    registered = _registered_checkpoint_dir(spark)
-    if not root:
-        root = registered
+    registered = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or registered
     if not root:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="farebox-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not registered:
         # DataFrame.checkpoint() writes under the context's checkpoint folder.
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
-def _registered_checkpoint_dir(spark: SparkSession) -> str | None:
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
-
-
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder for one run of a job, under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/farebox/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Path of a new, unique folder for one run of a job, under the checkpoint root; writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/farebox/{label}-{uuid.uuid4().hex[:12]}"
