@@ -7,7 +7,6 @@ space and unlinked there at once; the mapping keeps it, and nothing stays behind
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from urllib.parse import urlparse
@@ -42,13 +41,15 @@ def write_array(folder: str, name: str, values: np.ndarray) -> None:
 
 
 def map_array(folder: str, name: str, dtype: type) -> np.ndarray:
-    """Map folder/name into memory, read-only."""
+    """Map folder/name into memory, read-only; a file that was never written is an empty array."""
     store, path = _opened(folder)
     source = f"{path}/{name}"
+    if not store.get_file_info(source).size:
+        return np.zeros(0, dtype)
     if not isinstance(store, fs.LocalFileSystem):
         with tempfile.NamedTemporaryFile() as copy, store.open_input_stream(source) as data:
             while block := data.read(1 << 24):
                 copy.write(block)
             copy.flush()
-            return np.memmap(copy.name, dtype, "r") if os.path.getsize(copy.name) else np.zeros(0, dtype)
-    return np.memmap(source, dtype, "r") if os.path.getsize(source) else np.zeros(0, dtype)
+            return np.memmap(copy.name, dtype, "r")
+    return np.memmap(source, dtype, "r")
