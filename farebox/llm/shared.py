@@ -13,7 +13,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farebox.session import run_folder
 
@@ -53,3 +53,9 @@ def map_array(folder: str, name: str, dtype: type) -> np.ndarray:
             copy.flush()
             return np.memmap(copy.name, dtype, "r")
     return np.memmap(source, dtype, "r")
+
+
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back, so that what follows does not depend on how it was made."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
