@@ -122,19 +122,22 @@ def suffixes(text: np.ndarray) -> np.ndarray:
     """The suffix array of some bytes, by doubling the length that the order looks at."""
     padded = np.append(text, np.zeros(8, np.uint8))
     key = np.lib.stride_tricks.as_strided(padded, (len(text), 8), (1, 1)).copy().view(">u8")[:, 0].astype(np.uint64)
-    # A suffix that ends within its first bytes comes before a longer one with zeros there.
-    short = np.arange(len(text))[::-1]
-    order, width = np.lexsort((np.minimum(short, 8), key)), 8
-    changed = np.concatenate([[True], (np.diff(key[order]) != 0) | (np.minimum(short, 8)[order][1:] != np.minimum(short, 8)[order][:-1])])
-    while True:
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(changed)
-        if len(text) == 0 or rank[order[-1]] == len(text):
-            return order
-        next_rank = np.append(rank[width:], np.zeros(min(width, len(text)), np.int64))[: len(text)]
-        both = rank * (len(text) + 1) + next_rank
-        order = np.argsort(both, kind="stable")
-        changed, width = np.concatenate([[True], np.diff(both[order]) != 0]), 2 * width
+    order, width = np.argsort(key), 8
+    changed = np.concatenate([np.ones(min(len(text), 1), bool), np.diff(key[order]) != 0])
+    rank = np.zeros(len(text) + 1, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(changed, np.arange(1, len(text) + 1), 0))
+    tied = np.flatnonzero(~(changed & np.append(changed[1:], True)))  # places in the order that are not settled
+    while len(tied):
+        at = order[tied]
+        beyond = np.minimum(len(text) - at - width, 0)  # of two suffixes that end, the shorter comes first
+        both = rank[at] * (2 * len(text) + 2) + rank[np.minimum(at + width, len(text))] + np.maximum(beyond, -len(text))
+        sort = np.argsort(both)
+        at, both = at[sort], both[sort]
+        order[tied] = at
+        changed = np.concatenate([[True], np.diff(both) != 0])
+        rank[at] = np.maximum.accumulate(np.where(changed, tied + 1, 0))
+        tied, width = tied[~(changed & np.append(changed[1:], True))], 2 * width
+    return order
 
 
 def shares_prefix(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
@@ -147,7 +150,7 @@ def shares_prefix(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray
     order = np.concatenate([[len(text)], order])
     before = np.where(order > 0, text[order - 1].astype(np.int64) + 1, 0)
     step = np.empty(size, np.int64)  # where the suffix one byte longer stands
-    step[np.argsort(before, kind="stable")] = np.arange(size)
+    step[np.argsort(before.astype(np.uint16), kind="stable")] = np.arange(size)
     open_ = np.ones(size + 1, bool)
     open_[[0, size]] = False
     low, high = np.array([0]), np.array([size])
@@ -159,8 +162,8 @@ def shares_prefix(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray
         ends = np.cumsum(lengths)
         member = np.repeat(low - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
         key = (np.repeat(np.arange(len(low)), lengths) << 9) | before[member]
-        sort = np.argsort(key, kind="stable")
-        key, member = key[sort], member[sort]
+        both = np.sort((key.astype(np.uint64) << np.uint64(32)) | member.astype(np.uint64))
+        key, member = (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(2**32 - 1)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], np.diff(key) != 0])) if len(key) else np.zeros(0, np.int64)
         last = np.append(first[1:], len(key)) - 1 if len(key) else first
         low = np.concatenate([single, step[member[first]]])
