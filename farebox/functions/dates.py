@@ -1,8 +1,9 @@
 """Date ranges on timestamp columns, written so the filter reaches the scan.
 
 ``to_date(ts) = d`` hides the column inside a function and prunes nothing;
-the equivalent half-open range ``d <= ts < d + 1`` pushes into Parquet row
-group statistics and partition filters.
+the equivalent half-open range ``d <= ts < d + 1`` is handed to the scan. Spark
+prunes partitions by it; Parquet row groups are not skipped for times without
+a zone.
 """
 
 from __future__ import annotations

@@ -1,25 +1,10 @@
-"""Joins against small dimensions, broadcast only behind a size check."""
+"""Joins against small dimensions; Spark broadcasts a side when its size in bytes is under the session's threshold."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be shipped to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``small`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the
-    side is large. Beyond the bound the frame is returned unhinted and Spark
-    plans a shuffle join, with adaptive execution splitting skewed keys.
-    """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
 
 def single_row(df: DataFrame) -> DataFrame:
     """Broadcast a frame known to hold at most one row (an ungrouped aggregate)."""
@@ -34,22 +19,15 @@ def join_zone(
     columns: dict[str, str],
     how: str = "left",
     zone_filter: Column | None = None,
-    checked: bool = False,
 ) -> DataFrame:
     """Attach zone attributes to each trip by id.
 
     ``columns`` maps zone column -> output name. ``how`` is 'left' (keep
     unmatched trips with NULLs) or 'inner' (drop them). ``zone_filter``
-    restricts which zones may match (e.g. known boroughs only). With
-    ``checked`` the zones come from ``checked_zones`` and are not sized again.
+    restricts which zones may match (e.g. known boroughs only).
     """
     z = zones if zone_filter is None else zones.filter(zone_filter)
     alias = f"__z_{trip_key}"
     z = z.select(F.col(zone_key).alias(alias), *[F.col(c).alias(o) for c, o in columns.items()])
-    joined = trips.join(z if checked else bounded_broadcast(z), trips[trip_key] == z[alias], how)
+    joined = trips.join(z, trips[trip_key] == z[alias], how)
     return joined.drop(alias)
-
-
-def checked_zones(zones: DataFrame, zone_filter: Column | None = None) -> DataFrame:
-    """Size-check a zone frame once, for several ``join_zone(..., checked=True)`` calls."""
-    return bounded_broadcast(zones if zone_filter is None else zones.filter(zone_filter))

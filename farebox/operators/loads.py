@@ -1,20 +1,17 @@
 """Keyed tables with a write disposition: replace, append, merge.
 
-A table is a folder of Parquet versions plus a pointer naming the current
-one. Replace and merge write a new version and then move the pointer, so a
+A table is a folder of numbered Parquet versions, and the highest one whose
+write was committed is current. Replace and merge write a new version, so a
 reader never sees a half-written table; append adds files to the current
 version and lets the schema grow (new columns are NULL for older rows).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import bounded_broadcast
-
-POINTER = "_current"
+from farebox.session import finished_versions
 
 
 def present_columns(df: DataFrame) -> list[str]:
@@ -33,18 +30,10 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: int | None = None
 
     def current_version(self) -> int | None:
-        """The version the pointer names (remembered after this object publishes one)."""
-        if self._known is not None:
-            return self._known
-        try:
-            row = self.spark.read.text(f"{self.root}/{POINTER}").first()
-        except AnalysisException:
-            return None
-        self._known = int(row[0]) if row else None
-        return self._known
+        """The highest version whose write was committed."""
+        return max(finished_versions(self.spark, self.root, "version"), default=None)
 
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version:06d}"
@@ -58,10 +47,6 @@ class VersionedTable:
     def _publish(self, df: DataFrame) -> None:
         version = (self.current_version() or 0) + 1
         df.write.mode("overwrite").parquet(self._path(version))
-        self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/{POINTER}"
-        )
-        self._known = version
 
     def replace(self, df: DataFrame) -> None:
         """The table afterwards holds exactly the rows of ``df``."""
@@ -86,6 +71,6 @@ class VersionedTable:
         w = Window.partitionBy(key).orderBy(*order)
         winners = fresh.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
         stored = self.read()
-        keys = bounded_broadcast(fresh.select(key).distinct())
+        keys = fresh.select(key).distinct()
         kept = stored.join(keys, key, "left_anti")
         self._publish(kept.unionByName(winners, allowMissingColumns=True))

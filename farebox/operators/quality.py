@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import bounded_broadcast
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -37,7 +36,7 @@ def check_relationships(df: DataFrame, column: str, parent: DataFrame, parent_co
     """Rows whose non-NULL ``column`` has no match in ``parent.parent_column``."""
     keys = parent.select(F.col(parent_column).alias("__parent_key")).distinct()
     child = df.filter(F.col(column).isNotNull())
-    return child.join(bounded_broadcast(keys), child[column] == F.col("__parent_key"), "left_anti")
+    return child.join(keys, child[column] == F.col("__parent_key"), "left_anti")
 
 
 def check_accepted_values(df: DataFrame, column: str, values: list) -> DataFrame:

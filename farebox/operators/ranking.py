@@ -9,38 +9,16 @@ from farebox.operators.joins import single_row
 from farebox.session import checkpoint_root
 
 
-# Largest result ranked by a single window task; larger results are numbered
-# by a distributed sort.
-SINGLE_TASK_RANK_ROWS = 1_000_000
-
-
-def rank_bounded(df: DataFrame, name: str, order: list[Column], dense: bool = False) -> DataFrame:
+def rank_bounded(df: DataFrame, name: str, order: list[Column]) -> DataFrame:
     """Add a global rank to a result whose size the caller knows to be small.
 
     For results bounded by a dimension (boroughs, zones, zone pairs, k rows):
     one window task orders them.
     """
-    fn = F.dense_rank() if dense else F.row_number()
-    return df.withColumn(name, fn.over(Window.orderBy(*order)).cast("int"))
-
-
-def rank_all(df: DataFrame, name: str, order: list[Column], dense: bool = False) -> DataFrame:
-    """Add a global rank (a row number by a total ``order``) to a result.
-
-    Results of at most ``SINGLE_TASK_RANK_ROWS`` rows (zones, zone pairs,
-    months) are ranked by one window task. Larger ones get a distributed row
-    number: a global sort, per-partition counts turned into offsets, and a row
-    number inside each sorted partition. ``dense`` is only offered on the
-    bounded path.
-    """
-    if df.limit(SINGLE_TASK_RANK_ROWS + 1).count() <= SINGLE_TASK_RANK_ROWS:
-        return rank_bounded(df, name, order, dense)
-    if dense:
-        raise ValueError("dense ranks are only computed for bounded results")
-    return distributed_row_number(df, name, order)
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def distributed_row_number(df: DataFrame, name: str, order: list[Column]) -> DataFrame:
+def rank_all(df: DataFrame, name: str, order: list[Column]) -> DataFrame:
     """Row numbers 1..n by a total ``order`` without gathering rows in one task.
 
     The sorted frame is checkpointed to the shared checkpoint folder so the

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farebox.functions.casts import MONEY
 from farebox.functions.dates import day_start, in_month, in_year, month_start, ntz, on_day
 from farebox.functions.trips import trip_seconds, whole_hours
-from farebox.operators.joins import checked_zones, join_zone
+from farebox.operators.joins import join_zone
 from farebox.operators.ranking import rank_bounded, rows_at_max, rows_at_max_bounded, top_k
 from farebox.sources.tables import read_table
 
@@ -250,9 +250,9 @@ def zone_pair_stats(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "DOLocationID",
         trip_seconds(F.col(YELLOW_PICKUP), F.col(YELLOW_DROPOFF)).alias("secs"),
     )
-    zones = checked_zones(zones)
-    t = join_zone(t, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"}, how="inner", checked=True)
-    t = join_zone(t, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="inner", checked=True)
+    zones = zones
+    t = join_zone(t, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"}, how="inner")
+    t = join_zone(t, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="inner")
     return t.groupBy("pickup_zone", "dropoff_zone").agg(
         F.min("secs").alias("min_trip_seconds"),
         F.max("secs").alias("max_trip_seconds"),
@@ -330,9 +330,9 @@ def zone_pair_duration_percentiles(spark: SparkSession, folder: str, accuracy: i
     t = _yellow(spark, folder).select(
         "PULocationID", "DOLocationID", trip_seconds(F.col(YELLOW_PICKUP), F.col(YELLOW_DROPOFF)).alias("secs")
     )
-    zones = checked_zones(_zones(spark, folder))
-    t = join_zone(t, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"}, how="inner", checked=True)
-    t = join_zone(t, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="inner", checked=True)
+    zones = _zones(spark, folder)
+    t = join_zone(t, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"}, how="inner")
+    t = join_zone(t, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="inner")
     out = t.groupBy("pickup_zone", "dropoff_zone").agg(
         F.percentile_approx("secs", [0.5, 0.95], accuracy).alias("p"),
         F.count(F.lit(1)).alias("trips"),
@@ -359,3 +359,19 @@ def fhv_shared_ride_share(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("SR_Flag") == "1").alias("shared_trips"),
     )
     return out.withColumn("shared_share", F.col("shared_trips") / F.col("trips"))
+
+
+def base_affiliation_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """For-hire trips whose dispatching and affiliated bases differ, per dispatching base and pickup month.
+
+    Base numbers are compared trimmed and in upper case. The share is taken of
+    the trips that name an affiliated base, and is NULL where none does.
+    """
+    base, other = (F.upper(F.trim(c)) for c in ("dispatching_base_num", "Affiliated_base_number"))
+    out = _fhv(spark, folder).groupBy(base.alias("base"), month_start("pickup_datetime").alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(other != "").alias("affiliated_trips"),
+        F.count_if((other != "") & (other != base)).alias("mismatched_trips"),
+    )
+    share = F.when(F.col("affiliated_trips") > 0, F.col("mismatched_trips") / F.col("affiliated_trips"))
+    return out.withColumn("mismatch_share", share)

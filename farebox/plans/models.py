@@ -17,7 +17,7 @@ from farebox.functions.casts import MONEY, money
 from farebox.functions.dates import month_start
 from farebox.functions.trips import payment_description, surrogate_key
 from farebox.operators.dedup import asc_nulls_last, first_per_key
-from farebox.operators.joins import checked_zones, join_zone
+from farebox.operators.joins import join_zone
 from farebox.operators.ranking import rank_within
 from farebox.sources.tables import read_table
 
@@ -63,12 +63,11 @@ SURVIVOR_ORDER = [
 ]
 
 
-def stage_taxi(raw: DataFrame, prefix: str, trip_type=None, ehail_fee=None, limit: int | None = None) -> DataFrame:
+def stage_taxi(raw: DataFrame, prefix: str, trip_type=None, ehail_fee=None) -> DataFrame:
     """Stage a taxi trip table (green ``prefix='lpep'`` or yellow ``'tpep'``).
 
     ``trip_type`` / ``ehail_fee`` override the source column with a constant
-    (yellow trips have neither). ``limit`` caps rows for quick test runs and
-    is off by default.
+    (yellow trips have neither).
     """
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
     priority = [dropoff, *SURVIVOR_ORDER]
@@ -97,20 +96,18 @@ def stage_taxi(raw: DataFrame, prefix: str, trip_type=None, ehail_fee=None, limi
         ],
         F.coalesce(F.col("payment_type").cast("bigint"), F.lit(0).cast("bigint")).alias("payment_type"),
     ).withColumn("payment_type_description", payment_description(F.col("payment_type")))
-    if limit is not None:
-        staged = staged.orderBy("tripid").limit(limit)
     return staged
 
 
-def stage_green(raw: DataFrame, limit: int | None = None) -> DataFrame:
-    return stage_taxi(raw, "lpep", limit=limit)
+def stage_green(raw: DataFrame) -> DataFrame:
+    return stage_taxi(raw, "lpep")
 
 
-def stage_yellow(raw: DataFrame, limit: int | None = None) -> DataFrame:
-    return stage_taxi(raw, "tpep", trip_type=1, ehail_fee=0, limit=limit)
+def stage_yellow(raw: DataFrame) -> DataFrame:
+    return stage_taxi(raw, "tpep", trip_type=1, ehail_fee=0)
 
 
-def stage_fhv(raw: DataFrame, year: int = 2019, limit: int | None = None) -> DataFrame:
+def stage_fhv(raw: DataFrame, year: int = 2019) -> DataFrame:
     """Stage for-hire trips of one pickup year; repeated rows are kept on purpose."""
     start, end = f"{year}-01-01 00:00:00", f"{year + 1}-01-01 00:00:00"
     ts = F.col("pickup_datetime")
@@ -125,8 +122,6 @@ def stage_fhv(raw: DataFrame, year: int = 2019, limit: int | None = None) -> Dat
         ts.alias("pickup_datetime"),
         F.col("dropOff_datetime").alias("dropoff_datetime"),
     )
-    if limit is not None:
-        staged = staged.orderBy("tripid", "pickup_locationid", "dropoff_locationid").limit(limit)
     return staged
 
 
@@ -147,14 +142,14 @@ def known_borough():
 
 def with_both_zones(trips: DataFrame, dim: DataFrame) -> DataFrame:
     """Inner-join pickup and dropoff zones, keeping only known boroughs."""
-    known = checked_zones(dim, known_borough())
+    known = dim.filter(known_borough())
     out = join_zone(
         trips, known, "pickup_locationid", "locationid",
-        {"borough": "pickup_borough", "zone": "pickup_zone"}, how="inner", checked=True,
+        {"borough": "pickup_borough", "zone": "pickup_zone"}, how="inner",
     )
     return join_zone(
         out, known, "dropoff_locationid", "locationid",
-        {"borough": "dropoff_borough", "zone": "dropoff_zone"}, how="inner", checked=True,
+        {"borough": "dropoff_borough", "zone": "dropoff_zone"}, how="inner",
     )
 
 

@@ -26,9 +26,11 @@ def _table(spark: SparkSession, table_dir: str | None, label: str) -> VersionedT
     return VersionedTable(spark, table_dir or f"{run_folder(spark, label)}/person")
 
 
-def _result(table: VersionedTable) -> DataFrame:
+def _result(table: VersionedTable, loads: DataFrame) -> DataFrame:
+    """The stored table with all person columns; one that no delivery carried is NULL, in its own type."""
     df = table.read()
-    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in PERSON_COLUMNS])
+    missing = {c: F.lit(None).cast(loads.schema[c].dataType).alias(c) for c in PERSON_COLUMNS if c not in df.columns}
+    return df.select(*[missing.get(c, c) for c in PERSON_COLUMNS])
 
 
 def load_ids(loads: DataFrame) -> list[int]:
@@ -39,8 +41,9 @@ def load_ids(loads: DataFrame) -> list[int]:
 def load_replace(spark: SparkSession, folder: str, load_id: int = 1, table_dir: str | None = None) -> DataFrame:
     """Replace the person table with one delivery."""
     table = _table(spark, table_dir, "load_replace")
-    table.replace(delivery(read_table(spark, folder, "person_loads"), load_id))
-    return _result(table)
+    loads = read_table(spark, folder, "person_loads")
+    table.replace(delivery(loads, load_id))
+    return _result(table, loads)
 
 
 def load_append(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
@@ -51,7 +54,7 @@ def load_append(spark: SparkSession, folder: str, table_dir: str | None = None)
     table.replace(delivery(loads, ids[0]))
     for load_id in ids[1:]:
         table.append(delivery(loads, load_id))
-    return _result(table)
+    return _result(table, loads)
 
 
 # Winner among incoming rows sharing an ID: latest updated_at, then the last
@@ -75,4 +78,4 @@ def load_merge(spark: SparkSession, folder: str, table_dir: str | None = None) -
     for load_id in ids[1:]:
         batch = loads.filter(F.col("load_id") == load_id).select(*PERSON_COLUMNS, "updated_at")
         table.merge(batch, "ID", merge_order())
-    return _result(table)
+    return _result(table, loads)

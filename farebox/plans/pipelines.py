@@ -67,10 +67,12 @@ def green_taxi_etl(
     jdbc_url: str | None = None,
     schema: str = "trips",
     table: str = "green_taxi",
+    vendors: list[int] | None = None,
 ) -> DataFrame:
     """Three months of green CSV to a date-partitioned lake copy and a database table.
 
-    Assertions run as one aggregate before anything is written. The lake write
+    Assertions run as one aggregate before anything is written; with a list of
+    ``vendors``, a trip of another vendor fails them. The lake write
     overwrites only the dates present, so a rerun leaves the same contents;
     the database table is replaced from the lake copy rather than recomputed.
     """
@@ -78,7 +80,7 @@ def green_taxi_etl(
     # Parsed once, read by the assertion and by the lake write.
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        assert_clean(clean_batch_counts(cleaned, "vendor_id", "passenger_count", "trip_distance", vendors=None))
+        assert_clean(clean_batch_counts(cleaned, "vendor_id", "passenger_count", "trip_distance", vendors=vendors))
         run = run_folder(spark, "green_taxi_etl")
         lake = lake_dir or f"{run}/lake"
         write_partitioned(cleaned, lake, ["lpep_pickup_date"], [GREEN_PICKUP])
@@ -117,7 +119,7 @@ def ingest_trips_and_zones(
     location = None if jdbc_url else f"{run_folder(spark, 'ingest')}/db"
     replace_table(trips, schema, trips_table, jdbc_url=jdbc_url, batch_rows=batch_rows, location=location)
     replace_table(zones, schema, zones_table, jdbc_url=jdbc_url, batch_rows=batch_rows, location=location)
-    return read_table_back(spark, schema, trips_table, jdbc_url=jdbc_url)
+    return read_table_back(spark, schema, trips_table, jdbc_url=jdbc_url, split_by='"PULocationID"')
 
 
 SERVICE_COLUMNS = {"green": schemas.GREEN_COLUMNS, "fhv": schemas.FHV_COLUMNS}
@@ -228,14 +230,14 @@ def fhv_month_six_files(
 
     A round-robin repartition gives every file an equal share of the rows; a
     month with fewer records than ``files`` yields one file per record. The
-    average file size is logged.
+    average file size is logged where Python shows it by default.
     """
     lines = files_of(_lines(spark, folder), "fhv", months=[month])
     parsed = records_by_position(lines, schemas.FHV_COLUMNS)
     out = out_dir or f"{run_folder(spark, 'fhv_month')}/parquet"
     write_n_files(parsed, out, files)
     sizes = average_file_size(spark, out).first()
-    log.info("wrote %s files, %.0f bytes on average", sizes["files"], sizes["avg_bytes"] or 0)
+    log.warning("wrote %s files, %.0f bytes on average", sizes["files"], sizes["avg_bytes"] or 0)
     return spark.read.parquet(out)
 
 

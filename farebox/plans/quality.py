@@ -12,8 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import bounded_broadcast
-from farebox.operators.quality import DataTestError, clean_batch_counts, raise_on_errors
+from farebox.operators.quality import DataTestError, assert_clean, clean_batch_counts, raise_on_errors
 from farebox.plans import models
 from farebox.session import run_folder
 from farebox.sources.tables import read_table
@@ -71,7 +70,7 @@ def unique_failures(model: str, df: DataFrame, column: str, severity: str = "war
 
 def _with_zone_match(df: DataFrame, zone_ids: DataFrame, column: str) -> tuple[DataFrame, Column]:
     key = f"__zone_{column}"
-    keys = bounded_broadcast(zone_ids.select(F.col("LocationID").cast("bigint").alias(key)).distinct())
+    keys = zone_ids.select(F.col("LocationID").cast("bigint").alias(key)).distinct()
     out = df.join(keys, df[column] == F.col(key), "left")
     return out, F.col(column).isNotNull() & F.col(key).isNull()
 
@@ -174,17 +173,24 @@ def build_trip_models(
 def assert_clean_trips(spark: SparkSession, folder: str, vendors: tuple[int, ...] = (1, 2)) -> DataFrame:
     """Counts of green rows that must not be loaded, and whether the batch passes.
 
-    A loader calls ``operators.quality.assert_clean`` on this result, which
-    raises before anything is written when ``passed`` is false.
+    ``load_clean_trips`` loads the same rows only if it does.
     """
     green = read_table(spark, folder, "green_trips")
     return clean_batch_counts(green, "VendorID", "passenger_count", "trip_distance", list(vendors))
 
 
+def load_clean_trips(spark: SparkSession, folder: str, target: str, vendors: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """Store the green trips at ``target``, or raise before anything is written if the batch does not pass."""
+    assert_clean(assert_clean_trips(spark, folder, vendors))
+    read_table(spark, folder, "green_trips").write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 __all__ = [
     "DataTestError",
     "assert_clean_trips",
     "build_trip_models",
+    "load_clean_trips",
     "quality_report",
     "run_suite",
 ]

@@ -65,3 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """Path of a new, unique folder for one run of a job, under the checkpoint root; writers create it."""
     return f"{checkpoint_root(spark).rstrip('/')}/farebox/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def finished_versions(spark: SparkSession, root: str, label: str) -> list[int]:
+    """Numbers of the folders ``<root>/<label>=<number>`` whose write was committed, in order.
+
+    Spark's writers leave a success file when they commit, so a version that a
+    lost job left half-written is not among them.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{label}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found)

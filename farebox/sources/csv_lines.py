@@ -7,8 +7,7 @@ with line 1 holding the header. File names follow
 Headers change between months (columns move, one appears later), so fields
 are bound to columns by the header's names, not by position. Every line is
 parsed by Spark's CSV field parser (quotes handled); the header row of each
-file is joined back to its records by a broadcast join after a size check,
-one row per file, so records never shuffle.
+file is joined back to its records, one row per file.
 """
 
 from __future__ import annotations
@@ -18,15 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.casts import text_to
-from farebox.operators.joins import bounded_broadcast
 
 FILE_PATTERN = r"^([A-Za-z]+)_tripdata_(\d{4})-(\d{2})(?:-(\d+))?\.csv$"
 
-# Widest header the parser accepts; extra fields beyond it are ignored.
-MAX_FIELDS = 64
-# Most files whose headers may be broadcast to every task.
-MAX_FILES_BROADCAST = 200_000
-
 
 def file_service(name: Column) -> Column:
     return F.regexp_extract(name, FILE_PATTERN, 1)
@@ -63,7 +56,7 @@ def files_of(lines: DataFrame, service: str, months: list[str] | None = None, ye
     return lines.filter(cond)
 
 
-def split_fields(line: Column, width: int = MAX_FIELDS) -> Column:
+def split_fields(line: Column, width: int) -> Column:
     """One CSV line to an array of ``width`` field texts (NULL for empty or missing fields).
 
     Quoted fields keep their commas and lose their quotes; fields beyond
@@ -79,7 +72,10 @@ def header_names(lines: DataFrame) -> DataFrame:
 
     Empty names stay as NULL entries so later columns keep their positions.
     """
-    return lines.filter(F.col("line_number") == 1).select("source_file", split_fields(F.col("line")).alias("header"))
+    headers = lines.filter(F.col("line_number") == 1)
+    # Quoted commas make this an upper bound, so no header is ever cut.
+    widest = headers.agg(F.max(F.size(F.split("line", ",")))).first()[0]
+    return headers.select("source_file", split_fields(F.col("line"), widest or 1).alias("header"))
 
 
 def header_positions(lines: DataFrame, names: list[str]) -> DataFrame:
@@ -98,18 +94,19 @@ def records_by_header(
     """Parse record lines, binding each declared column to the field of that name.
 
     The header side (one row per file) resolves every declared name to a
-    position once per file and is broadcast after a size check; each record
-    then only indexes its parsed fields. A column absent from a file's header
+    position once per file; each record then only indexes its parsed fields. A
+    file without a header line fails the query by name. A column absent from a file's header
     is NULL; a short line has NULL in its missing fields. Values are cast
     leniently to the declared types.
     """
     names = [n for n, _ in columns]
-    positions = bounded_broadcast(header_positions(lines, names), MAX_FILES_BROADCAST)
+    positions = header_positions(lines, names)
     width = positions.agg(F.greatest(*[F.max(f"__pos{i}") for i in range(len(names))], F.lit(1))).first()[0] or 1
     records = lines.filter(F.col("line_number") > 1).select(
         "source_file", "line_number", split_fields(F.col("line"), int(width)).alias("__fields")
     )
-    joined = records.join(positions, "source_file", "inner")
+    problem = F.raise_error(F.concat(F.lit("no header line in "), F.col("source_file"))).cast("boolean")
+    joined = records.join(positions, "source_file", "left").filter(F.when(F.col("__pos0").isNotNull(), True).otherwise(problem))
     out = []
     for i, (name, dtype) in enumerate(columns):
         pos = F.col(f"__pos{i}")

@@ -34,7 +34,17 @@ def read_csv_by_name(spark: SparkSession, paths: str | list[str], columns: list[
     Fields are read as text and cast by name, so a file whose columns are in
     another order, or whose integers are written as '2.0', still lands in the
     right typed columns; a declared column missing from the header is NULL.
+    Files are read in groups that share one header line.
     """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in spark.read.format("binaryFile").load(paths).select("path").sort("path").collect():
+        header = spark.read.option("header", "true").csv(row.path).columns
+        groups.setdefault(tuple(header), []).append(row.path)
+    frames = [_bound_by_name(spark, files, columns) for files in groups.values()]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def _bound_by_name(spark: SparkSession, paths: list[str], columns: list[tuple[str, T.DataType]]) -> DataFrame:
     raw = spark.read.option("header", "true").option("inferSchema", "false").csv(paths)
     present = {c.lower(): c for c in raw.columns}
     out = []

@@ -21,6 +21,7 @@ ADHOC_JOBS = [
     "trailing_window_pickups",
     "zone_pair_trip_stats",
     "slowest_zone_pair",
+    "base_affiliation_mismatch",
     "fhv_trips_by_base",
     "fhv_shared_ride_share",
 ]

@@ -131,12 +131,12 @@ def test_payment_description_covers_codes(spark):
     assert got == ["EMPTY", "Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip", "EMPTY"]
 
 
-def test_distributed_row_number_matches_single_task_rank(spark):
-    from farebox.operators.ranking import distributed_row_number
+def test_rank_all_numbers_rows_in_order(spark):
+    from farebox.operators.ranking import rank_all
 
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("k"), F.col("id")).repartition(7)
     order = [F.col("k").desc(), F.col("id").asc()]
-    got = {(r["k"], r["id"]): r["r"] for r in distributed_row_number(df, "r", order).collect()}
+    got = {(r["k"], r["id"]): r["r"] for r in rank_all(df, "r", order).collect()}
     want = sorted(((r["k"], r["id"]) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert [got[t] for t in want] == list(range(1, 5001))
 
@@ -148,18 +148,14 @@ def test_last_fraction_of_a_second_counts_for_the_day_but_not_the_range(spark):
     assert (r["by_date"], r["by_timestamp_range"]) == (2, 1)
 
 
-def test_rank_all_switches_to_distributed_numbering_above_the_bound(spark, monkeypatch):
-    from farebox.operators import ranking
+def test_destinations_are_ranked_by_count_then_window_then_zone(spark):
     from farebox.streaming.messages import ranked_destinations
 
-    rows = [(i % 13, (i * 7) % 5, 1 + i % 4) for i in range(200)]
-    counts = spark.createDataFrame(rows, "window_start long, DOLocationID int, total_count bigint").dropDuplicates(
-        ["window_start", "DOLocationID"]
-    )
-    small = {(r["window_start"], r["DOLocationID"]): r["count_rank"] for r in ranked_destinations(counts).collect()}
-    monkeypatch.setattr(ranking, "SINGLE_TASK_RANK_ROWS", 5)
-    large = {(r["window_start"], r["DOLocationID"]): r["count_rank"] for r in ranked_destinations(counts).collect()}
-    assert small == large and sorted(small.values()) == list(range(1, len(small) + 1))
+    rows = [(i % 13, (i * 7) % 5, 1 + i % 4) for i in range(65)]
+    counts = spark.createDataFrame(rows, "window_start long, DOLocationID int, total_count bigint")
+    got = {(r["window_start"], r["DOLocationID"]): r["count_rank"] for r in ranked_destinations(counts).collect()}
+    want = sorted(rows, key=lambda r: (-r[2], r[0], r[1]))
+    assert [got[r[:2]] for r in want] == list(range(1, 66))
 
 
 def test_date_range_and_file_name_helpers(spark):

@@ -26,11 +26,9 @@ def test_model_on_odd_rows(spark, odd, name):
     assert_matches(getattr(models, name)(spark, odd), odd, name)
 
 
-def test_staging_limit_and_year_parameters(spark, sf01):
+def test_for_hire_staging_takes_a_year(spark, sf01):
     from farebox.sources.tables import read_table
 
-    green = read_table(spark, sf01, "green_trips")
-    assert models.stage_green(green, limit=100).count() == 100
     fhv = read_table(spark, sf01, "fhv_trips")
     years = {r[0] for r in models.stage_fhv(fhv, year=2020).selectExpr("year(pickup_datetime)").distinct().collect()}
     assert years == {2020}
