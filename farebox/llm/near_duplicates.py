@@ -7,7 +7,8 @@ by its value of that token. Similar classes therefore meet in some node of some
 
 Two rounds turn nodes into links. First every member is compared with one pivot of its node, which joins a large group
 of near copies with one comparison each. Then only nodes whose members still lie in different components are opened:
-small ones are compared exhaustively, large ones branch further. All links are confirmed on the full sets.
+small ones are compared exhaustively, by signature; large ones branch further, and what stays large is compared block by
+block. All links are confirmed on the full sets.
 
 With 8 trees, a pair at similarity 0.8 is missed about once in 100,000 times; nothing else is left out.
 """
@@ -28,8 +29,8 @@ from farebox.llm.text import mix, shingle_hashes, text_batches, texts_of, words_
 TOKENS = 64
 TREES = 8
 BRANCHES = 2
-SMALL = 200  # members of a node that is compared exhaustively
-DEPTH = 12
+SMALL = 6000  # members of a node that is compared exhaustively
+DEPTH = 2  # levels that a large node branches further before it is dealt into blocks
 #: Signatures of sets at the threshold agree at fewer places than this share below it once in 30,000 times.
 MARGIN = 0.2
 _SEEDS = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64)).astype(np.uint32)
@@ -147,8 +148,8 @@ def _compared(members: DataFrame, least: float) -> DataFrame:
         ids, component = table["class"].to_numpy(), table["component"].to_numpy()
         signature, a, b = _matrix(table["signature"]), [], []
         for i in range(len(ids) - 1):
-            near = (signature[i + 1 :] == signature[i]).mean(axis=1) >= least
-            other = i + 1 + np.flatnonzero(near & (component[i + 1 :] != component[i]))
+            other = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
+            other = other[(signature[other] == signature[i]).mean(axis=1) >= least] if len(other) else other
             a.append(np.minimum(ids[other], ids[i]))
             b.append(np.maximum(ids[other], ids[i]))
         empty = [np.zeros(0, np.int64)]
