@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
-from tokenizers import Tokenizer, pre_tokenizers  # noqa: E402
+from tokenizers import Tokenizer, pre_tokenizers
 
-from farebox.llm.shared import map_array, shared_folder, write_array  # noqa: E402
-from farebox.llm.text import Texts, hash_spans, lower_ascii, text_batches, texts_of, word_bounds  # noqa: E402
+from farebox.llm.shared import map_array, shared_folder, write_array
+from farebox.llm.text import Texts, hash_spans, lower_ascii, text_batches, texts_of, word_bounds
 
 HELD = 600_000  # distinct words a task gathers before it passes them on
 #: Special tokens such as <|end|>, and characters that Python or this module may take for white space by mistake.
