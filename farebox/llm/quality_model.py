@@ -104,25 +104,29 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
 def train(rows: list[np.ndarray], labels: np.ndarray) -> Regression:
     """Fit by stochastic gradient steps with one rate per feature, then calibrate on every fifth row."""
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    weights, squares = np.zeros(2 << BITS), np.full(2 << BITS, 1e-4)
+    every = np.zeros(2 << BITS, np.float32)
     if len(set(labels.tolist())) < 2:
-        return Regression(weights.astype(np.float32), 1.0, bias)
+        return Regression(every, 1.0, bias)
     common = np.bincount(np.concatenate(rows), minlength=2 << BITS) >= 3
     scale = np.array([max(len(row), 1) ** -0.5 for row in rows])
-    rows = [row[common[row]] for row in rows]
+    place = np.cumsum(common) - 1  # steps only touch the weights of common features
+    rows = [place[row[common[row]]] for row in rows]
+    size = int(common.sum())
+    weights, squares = np.zeros(size), np.full(size, 1e-4)
     kept_back = np.arange(len(rows)) % 5 == 0
     learn, rng = np.flatnonzero(~kept_back), np.random.default_rng(0)
     for _ in range(EPOCHS):
         for part in np.array_split(rng.permutation(learn), max(1, len(learn) // BATCH)):
             at, owner = np.concatenate([rows[i] for i in part]), np.repeat(np.arange(len(part)), [len(rows[i]) for i in part])
             error = _chance(np.bincount(owner, weights[at], len(part)) * scale[part] + bias) - labels[part]
-            gradient = np.bincount(at, (error * scale[part])[owner], 2 << BITS)
+            gradient = np.bincount(at, (error * scale[part])[owner], size)
             squares += gradient**2
             weights -= RATE * gradient / np.sqrt(squares)
             bias -= RATE * float(error.mean())
     sums = np.array([weights[row].sum() for row in rows]) * scale
     slope, offset = _calibrated(sums[kept_back] + bias, labels[kept_back])
-    return Regression(weights.astype(np.float32), slope, offset + slope * bias)
+    every[common] = weights
+    return Regression(every, slope, offset + slope * bias)
 
 
 def _calibrated(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
