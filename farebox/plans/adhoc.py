@@ -92,11 +92,16 @@ def zone_id_by_name(zones: DataFrame, name: str) -> int:
     return ids[0]
 
 
-def max_tip_by_dropoff_zone(spark: SparkSession, folder: str, pickup_zone: str = "Café Row") -> DataFrame:
-    """Largest tip per dropoff zone for green trips picked up in one named zone."""
+def max_tip_by_dropoff_zone(
+    spark: SparkSession, folder: str, pickup_zone: str = "Café Row", month: str | None = None
+) -> DataFrame:
+    """Largest tip per dropoff zone for green trips picked up in one named zone, in one month if given."""
     zones = _zones(spark, folder)
     zone_id = zone_id_by_name(zones, pickup_zone)
-    g = _green(spark, folder).filter(F.col("PULocationID") == F.lit(zone_id)).select("DOLocationID", "tip_amount")
+    g = _green(spark, folder).filter(F.col("PULocationID") == F.lit(zone_id))
+    if month is not None:
+        g = g.filter(in_month(GREEN_PICKUP, month))
+    g = g.select("DOLocationID", "tip_amount")
     g = join_zone(g, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="left")
     out = g.groupBy("dropoff_zone").agg(F.max("tip_amount").alias("max_tip"))
     return rank_bounded(out, "tip_rank", [F.col("max_tip").desc(), F.col("dropoff_zone").asc_nulls_last()])
