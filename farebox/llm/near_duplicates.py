@@ -10,7 +10,8 @@ of near copies with one comparison each. Then only nodes whose members still lie
 small ones are compared exhaustively, by signature; large ones branch further, and what stays large is compared block by
 block. All links are confirmed on the full sets.
 
-With 8 trees, a pair at similarity 0.8 is missed about once in 100,000 times; nothing else is left out.
+With 8 trees, a pair at similarity 0.8 is missed about once in 100,000 times, which includes what the comparison by
+signature misses; nothing else is left out.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ TREES = 8
 BRANCHES = 2
 SMALL = 6000  # members of a node that is compared exhaustively
 DEPTH = 2  # levels that a large node branches further before it is dealt into blocks
-#: Signatures of sets at the threshold agree at fewer places than this share below it once in 30,000 times.
-MARGIN = 0.2
+#: Signatures of sets at the threshold agree at fewer places than this share below it once in 50 million times.
+MARGIN = 0.3
 _SEEDS = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTORS, _OFFSETS = _SEEDS[:TOKENS] | np.uint32(1), _SEEDS[TOKENS:]
 

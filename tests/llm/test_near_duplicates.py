@@ -1,6 +1,7 @@
 import os
 import random
 from collections import defaultdict
+from math import comb
 
 import pyarrow.parquet as pq
 import pytest
@@ -73,3 +74,8 @@ def test_components_of_a_chain_and_a_star(spark, tmp_path):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7)]
     got = dict(components(spark.createDataFrame(links, "a long, b long"), str(tmp_path)).collect())
     assert got == {i: 0 if i < 100 else 100 for i in [*range(41), *range(100, 150)]}
+
+
+def test_signatures_hardly_ever_hide_a_pair_at_the_threshold():
+    rejected = [k for k in range(nd.TOKENS + 1) if k / nd.TOKENS < 0.8 - nd.MARGIN]
+    assert sum(comb(nd.TOKENS, k) * 0.8**k * 0.2 ** (nd.TOKENS - k) for k in rejected) < 1e-7
