@@ -1,10 +1,11 @@
 """Pack documents into training sequences of one length, related documents together.
 
-The documents of a partition are dealt into shards of bounded size, and each shard gets an inverted index with BM25
-weights. A sequence starts with the next unused document, the seed. The index returns the seed's unused neighbours, best
+Documents are ordered by the two terms that weigh most in them, so that related ones meet wherever they were stored; a
+term that very many share is dealt over several tasks. Each task cuts its documents into shards of bounded size, and each
+shard gets an inverted index with BM25 weights, which count terms and lengths over the whole corpus. A sequence starts with the next unused document, the seed. The index returns the seed's unused neighbours, best
 first, and these fill the sequence; the last one is cut where the sequence is full, and its rest starts the next
 sequence. Only a shard's last sequence can stay short: it is cut into sequences whose lengths are powers of two, which
-need no padding. Nothing is shuffled, and every task packs what it reads.
+need no padding.
 
 A null text is an empty one; every document ends with one end id, so each has at least one piece.
 """
@@ -13,14 +14,17 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.llm.shared import shared_folder, stored
 from farebox.llm.text import text_batches
-from farebox.llm.tokens import WordIds, joined, word_ids, word_tokenizer
+from farebox.llm.tokens import WordIds, encoder, joined, word_ids, word_tokenizer
 
 LENGTH = 4096
 SHARD_TOKENS = 2_000_000
@@ -28,20 +32,57 @@ K1, B = 1.2, 0.75
 _COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+@dataclass
+class Corpus:
+    """How many documents there are, their mean size, and how many have each term."""
+
+    documents: int
+    mean: float
+    having: np.ndarray
+
+    def __post_init__(self) -> None:
+        """Terms in more than half of the documents carry no weight."""
+        self.weight = np.maximum(np.log((self.documents - self.having + 0.5) / (self.having + 0.5)), 0)
+
+    def weights(self, term: np.ndarray, often: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """BM25 weights of terms that occur so often in documents of these sizes."""
+        return self.weight[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * sizes / max(self.mean, 1)))
+
+    def heaviest(self, ids: np.ndarray, sizes: np.ndarray, length: int) -> list[np.ndarray]:
+        """The two terms that weigh most in each document, or -1. Those too rare to fill a sequence count for less."""
+        owner, term, often = _terms(ids, sizes)
+        enough = max(min(length / max(self.mean, 1), self.documents / 4), 2)
+        shared = np.where(self.having > 1, np.minimum(self.having / enough, 1), 0)
+        weight, found = self.weights(term, often, sizes[owner]) * shared[term], []
+        first = np.searchsorted(owner, np.arange(len(sizes)))
+        for _ in range(2):
+            best = np.maximum.reduceat(weight, first)
+            at = np.flatnonzero(weight == best[owner])
+            at = at[np.unique(owner[at], return_index=True)[1]]
+            found.append(np.where(best > 0, term[at], -1))
+            weight[at] = 0
+        return found
+
+
+def _terms(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of each document, in order, and how often it has them: (document, term, count)."""
+    owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    pairs, often = np.unique((owner << np.uint64(32)) | ids.astype(np.uint64), return_counts=True)
+    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(2**32 - 1)).astype(np.int64), often
+
+
 class Index:
-    """BM25 over the documents of one shard. Terms in more than half of them carry no weight and are left out."""
+    """The documents of one shard by their terms, with BM25 weights."""
 
-    def __init__(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, corpus: Corpus) -> None:
         self.documents = len(sizes)
-        owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-        pairs, often = np.unique((ids.astype(np.uint64) << np.uint64(32)) | owner, return_counts=True)
-        term, self.owner = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(2**32 - 1)).astype(np.int64)
+        owner, term, often = _terms(ids, sizes)
+        order = np.argsort(term, kind="stable")
+        self.owner, term = owner[order], term[order]
+        self.weight = corpus.weights(term, often[order], sizes[self.owner])
         having = np.bincount(term)
-        weight = np.maximum(np.log((len(sizes) - having + 0.5) / (having + 0.5)), 0)
-        long = K1 * (1 - B + B * sizes / max(sizes.mean(), 1))
-        self.weight = weight[term] * often * (K1 + 1) / (often + long[self.owner])
         self.first = np.concatenate([[0], np.cumsum(having)])
-        self.useful = weight > 0
+        self.useful = corpus.weight > 0
 
     def scores(self, ids: np.ndarray) -> np.ndarray:
         """BM25 score of every document for a text's distinct ids."""
@@ -52,9 +93,9 @@ class Index:
         return np.bincount(self.owner[hits], self.weight[hits], self.documents)
 
 
-def pack(ids: np.ndarray, sizes: np.ndarray, length: int = LENGTH) -> Iterator[tuple[int, int, int, int, int]]:
+def pack(ids: np.ndarray, sizes: np.ndarray, corpus: Corpus, length: int = LENGTH) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces of one shard: (document, start in it, piece length, sequence, offset in it)."""
-    index, unused = Index(ids, sizes), np.ones(len(sizes), bool)
+    index, unused = Index(ids, sizes, corpus), np.ones(len(sizes), bool)
     first = np.cumsum(sizes) - sizes
     sequence, filled, open_pieces = 0, 0, []
     ranked, seed, start = iter(()), 0, 0
@@ -97,14 +138,63 @@ def _power_ends(size: int) -> np.ndarray:
     return np.cumsum([1 << bit for bit in range(size.bit_length() - 1, -1, -1) if size >> bit & 1])
 
 
+def _encoded(docs: DataFrame, words: WordIds, end: int) -> DataFrame:
+    """The ids of each document as bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            ids, sizes = words.documents(batch.column("text"), end)
+            bounds = np.append(0, np.cumsum(sizes) * ids.itemsize)
+            data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), data.cast(pa.binary())], ["doc_id", "ids"])
+
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+
+
+def _decoded(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    parts = [np.frombuffer(value.as_buffer(), dtype) for value in column]
+    return np.concatenate([np.zeros(0, dtype), *parts]), np.array([len(part) for part in parts], np.int64)
+
+
+def _corpus(texts: DataFrame, size: int, dtype: np.dtype) -> Corpus:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size + 2, np.int64)  # the last two are documents and ids
+        for batch in text_batches(batches, "ids"):
+            ids, sizes = _decoded(batch.column("ids"), dtype)
+            counts[:size] += np.bincount(_terms(ids, sizes)[1], minlength=size)
+            counts[size:] += len(sizes), len(ids)
+        term = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(counts[term])], ["term", "count"])
+
+    counts = np.zeros(size + 2, np.int64)
+    for term, count in texts.select("ids").mapInArrow(run, "term long, count long").groupBy("term").agg(F.sum("count")).collect():
+        counts[term] = count
+    return Corpus(int(counts[size]), counts[size + 1] / max(counts[size], 1), counts[:size])
+
+
+def _related_together(texts: DataFrame, corpus: Corpus, dtype: np.dtype, length: int) -> DataFrame:
+    """Order documents by their heaviest terms, over all tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, "ids"):
+            terms = corpus.heaviest(*_decoded(batch.column("ids"), dtype), length)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, terms)], ["doc_id", "ids", "term", "next_term"])
+
+    order = ["term", "next_term", "doc_id"]
+    return texts.mapInArrow(run, "doc_id long, ids binary, term long, next_term long").repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def packed(docs: DataFrame, words: WordIds, length: int = LENGTH, end: int = 2) -> DataFrame:
     """Pieces of all rows: doc_id, place, length and CRC-32 of the piece, and where it lies in which sequence."""
+    size, dtype = encoder(words.tokenizer).size, encoder(words.tokenizer).dtype
+    texts = stored(_encoded(docs, words, end), f"{shared_folder(docs.sparkSession, 'packing')}/ids")
+    corpus = _corpus(texts, size, dtype)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
         held, tokens = [], 0
-        for batch in text_batches(batches):
-            ids, sizes = words.documents(batch.column("text"), end)
+        for batch in text_batches(batches, "ids", SHARD_TOKENS):
+            ids, sizes = _decoded(batch.column("ids"), dtype)
             held.append((batch.column("doc_id"), ids, sizes))
             tokens += len(ids)
             if tokens >= SHARD_TOKENS:
@@ -117,7 +207,7 @@ def packed(docs: DataFrame, words: WordIds, length: int = LENGTH, end: int = 2)
     def shard(held: list[tuple], sequence: int) -> tuple[pa.RecordBatch, int]:
         names = pa.concat_arrays([names for names, _, _ in held])
         ids, sizes = (np.concatenate([part[i] for part in held]) for i in (1, 2))
-        pieces = np.array(list(pack(ids, sizes, length)), np.int64)
+        pieces = np.array(list(pack(ids, sizes, corpus, length)), np.int64)
         document, start, size, number, offset = pieces.T
         from_ = (np.cumsum(sizes) - sizes)[document] + start
         wide = ids.astype("<u4")
@@ -126,7 +216,7 @@ def packed(docs: DataFrame, words: WordIds, length: int = LENGTH, end: int = 2)
         columns = [c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns]
         return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _COLUMNS.split(", ")]), sequence + int(number.max()) + 1
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, _COLUMNS)
+    return _related_together(texts, corpus, dtype, length).select("doc_id", "ids").mapInArrow(run, _COLUMNS)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,3 +85,13 @@ def test_related_documents_share_a_sequence(documents):
         groups.setdefault(r.sequence_id, set()).add(r.doc_id % 4)
     assert sum(len(g) == 1 for g in groups.values()) > 0.7 * len(groups)
     assert packing.packed(documents(), word_ids(documents(), word_tokenizer())).count() == 0
+
+
+def test_related_documents_meet_from_different_partitions(documents):
+    topics = ["river boat water fish", "stone tower castle wall", "piano violin music drum", "bread flour oven salt"]
+    docs = documents(*[" ".join([topics[i % 4]] * 4) for i in range(64)]).repartition(8, "doc_id")
+    rows = packing.packed(docs, word_ids(docs, word_tokenizer()), length=128).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.sequence_id, set()).add(r.doc_id % 4)
+    assert max(map(len, groups.values())) <= 2 and sum(len(g) == 1 for g in groups.values()) > len(groups) / 2
