@@ -93,6 +93,16 @@ class Index:
         return np.bincount(self.owner[hits], self.weight[hits], self.documents)
 
 
+def _best_first(scores: np.ndarray, size: int) -> Iterator[int]:
+    """Documents with a score, best first; only as many are put in order as are asked for, `size` at first."""
+    left = np.flatnonzero(scores > 0)
+    while len(left):
+        order = np.argpartition(-scores[left], size) if size < len(left) else np.arange(len(left))
+        best, left = np.sort(left[order[:size]]), left[order[size:]]
+        yield from best[np.argsort(-scores[best], kind="stable")].tolist()
+        size *= 2
+
+
 def pack(ids: np.ndarray, sizes: np.ndarray, corpus: Corpus, length: int = LENGTH) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces of one shard: (document, start in it, piece length, sequence, offset in it)."""
     index, unused = Index(ids, sizes, corpus), np.ones(len(sizes), bool)
@@ -118,10 +128,7 @@ def pack(ids: np.ndarray, sizes: np.ndarray, corpus: Corpus, length: int = LENGT
                 sequence, filled, open_pieces, fresh = sequence + 1, 0, [], True
         if filled and fresh:  # this document opens the sequence: look up what belongs with it
             scores = index.scores(ids[first[document] : first[document] + sizes[document]]) * unused
-            near = np.flatnonzero(scores > 0)
-            if len(near) > length // 8:
-                near = near[np.argpartition(-scores[near], length // 8)[: length // 8]]
-            ranked = iter(near[np.argsort(-scores[near], kind="stable")].tolist())
+            ranked = _best_first(scores, length // 8)
         document = None
     for document, start, size, _, offset in open_pieces:  # cut what is left at powers of two
         while size:

@@ -95,3 +95,12 @@ def test_related_documents_meet_from_different_partitions(documents):
     for r in rows:
         groups.setdefault(r.sequence_id, set()).add(r.doc_id % 4)
     assert max(map(len, groups.values())) <= 2 and sum(len(g) == 1 for g in groups.values()) > len(groups) / 2
+
+
+def test_all_related_documents_are_used_before_others():
+    ids = np.array([[3 + i % 4, 2] for i in range(128)], np.uint16).reshape(-1)
+    corpus = packing.Corpus(128, 2.0, np.array([0, 0, 128, 32, 32, 32, 32]))
+    groups = {}
+    for document, _, _, sequence, _ in packing.pack(ids, np.full(128, 2), corpus, 64):
+        groups.setdefault(sequence, set()).add(document % 4)
+    assert sorted(map(sorted, groups.values())) == [[0], [1], [2], [3]]
