@@ -1,8 +1,8 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or but for one word.
 
-A line is the sequence of its words, and lines are ordered by doc_id and place. Lines of fewer than MIN_WORDS words are
-left alone, since short lines repeat by chance; lines of NEAR_WORDS or more also count as repeated when one word was
-replaced, added or left out.
+A line is the sequence of its words, and lines are ordered by doc_id and place. Lines without words stay, since they part
+paragraphs. Lines of NEAR_WORDS or more also count as repeated when one word was replaced, added or left out; in shorter
+ones a single word changes too much.
 
 Such pairs are found by their deletion neighbourhoods: every line gives a hashed key for each word it could lose, and
 lines within one edit share a key. One edit leaves the first or the last half of a line untouched, so only lines that
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from farebox.llm.shared import shared_folder, stored
 from farebox.llm.text import mix, text_batches, texts_of, words_of
 
-MIN_WORDS, NEAR_WORDS = 5, 10
+NEAR_WORDS = 10
 _P = 0x9E3779B97F4A7C15
 _POWER, _INVERSE = np.uint64(_P), np.uint64(pow(_P, -1, 2**64))
 _LINE = "doc_id long, line int, hash long"
@@ -70,12 +70,12 @@ class _Lines:
 
 
 def _all_lines(docs: DataFrame) -> DataFrame:
-    """Every line of MIN_WORDS words or more: its place, hash, and keys of its halves."""
+    """Every line that has words: its place, hash, and keys of its halves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             lines = _Lines(batch)
-            at = np.flatnonzero(lines.last - lines.first >= MIN_WORDS)
+            at = np.flatnonzero(lines.last > lines.first)
             a, b = lines.first[at], lines.last[at]
             keys = lines.halves(a, b).astype(np.int64)
             keys = [np.unique(k).tolist() if n >= NEAR_WORDS - 1 else [] for k, n in zip(keys, b - a)]

@@ -13,7 +13,7 @@ def plain_result(texts):
         left = []
         for line in text.split("\n"):
             words = line.split()
-            if len(words) >= 5:
+            if words:
                 if any(w == words or near(w, words) for w in seen):
                     seen.append(words)
                     continue
@@ -62,3 +62,8 @@ def test_repeated_rows_missing_ids_and_empty_tables(documents):
     assert sorted((r.doc_id, r.text) for r in rows) == [(1, line), (1, line), (2, "new")]
     assert dedup_lines(documents((None, line), (None, "x"))).count() == 2
     assert dedup_lines(documents()).count() == 0
+
+
+def test_short_lines_go_and_blank_lines_stay(documents):
+    rows = dedup_lines(documents("All rights reserved.\n\none", "two\n\nAll rights reserved.\n\none")).collect()
+    assert sorted((r.doc_id, r.text, r._removed) for r in rows) == [(0, "All rights reserved.\n\none", 0), (1, "two\n\n", 2)]
