@@ -46,3 +46,13 @@ def text_to(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return field
     return field.try_cast(dtype)
+
+
+def unreadable(text: Column, dtype: T.DataType) -> Column:
+    """Whether field text is there but ``dtype`` can't hold it; '2.0' fits an integer, '2.5' doesn't."""
+    value = text_to(text, dtype)
+    there = F.coalesce(text != F.lit(""), F.lit(False))
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
+        exact = text.try_cast(T.DecimalType(38, 9)) == value.cast(T.DecimalType(38, 9))
+        return there & ~F.coalesce(exact, F.lit(False))
+    return there & value.isNull()

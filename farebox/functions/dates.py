@@ -69,3 +69,9 @@ def month_start(ts: Column | str) -> Column:
     """First day of the timestamp's month, as a date."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.trunc(F.to_date(c), "month")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """First instant of the timestamp's clock hour, without zone as the timestamp itself."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.dedup import first_per_key
 from farebox.session import finished_versions
 
 
@@ -74,3 +75,63 @@ class VersionedTable:
         keys = fresh.select(key).distinct()
         kept = stored.join(keys, key, "left_anti")
         self._publish(kept.unionByName(winners, allowMissingColumns=True))
+
+
+class History:
+    """Every version of each record across numbered loads, under ``root``.
+
+    Only the openings of versions are stored, in one folder per load: the
+    key, the values and the load that brought them. A later load adds its own
+    folder and never rewrites earlier ones. A version's number and the load
+    that replaced it follow from the order of a key's openings.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, values: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.values = values
+
+    def _openings(self, records: DataFrame, current: DataFrame | None, order: list[Column]) -> DataFrame:
+        """The records that open a version: new keys, and values that differ from the key's load before."""
+        known = records.filter(F.col(self.key).isNotNull())
+        winners = first_per_key(known, [self.key, "from_load"], order).select(self.key, "from_load", *self.values)
+        if current is not None:
+            winners = winners.unionByName(current.select(self.key, F.lit(None).cast("bigint").alias("from_load"), *self.values))
+        by_load = Window.partitionBy(self.key).orderBy(F.col("from_load").asc_nulls_first())
+        values = F.struct(*self.values)
+        changed = winners.withColumn("__opens", ~values.eqNullSafe(F.lag(values).over(by_load)))
+        return changed.filter(F.col("__opens") & F.col("from_load").isNotNull()).drop("__opens")
+
+    def create(self, records: DataFrame, load: str, order: list[Column]) -> None:
+        """Start the history from any number of loads at once, ``load`` naming the column with their numbers.
+
+        Of several records of one key in a load, the first by ``order`` counts.
+        """
+        opened = self._openings(records.withColumn("from_load", F.col(load).cast("bigint")), None, order)
+        opened.write.mode("overwrite").partitionBy("from_load").parquet(self.root)
+
+    def extend(self, records: DataFrame, load_id: int, order: list[Column]) -> None:
+        """Apply one more load, or the last one again, which changes nothing."""
+        stored = self._stored()
+        if stored.filter(F.col("from_load") > load_id).limit(1).count():
+            raise ValueError(f"load {load_id} is older than the last one stored")
+        earlier = stored.filter(F.col("from_load") < load_id)
+        latest = F.max_by(F.struct(*self.values), "from_load").alias("__last")
+        current = earlier.groupBy(self.key).agg(latest).select(self.key, "__last.*")
+        opened = self._openings(records.withColumn("from_load", F.lit(load_id).cast("bigint")), current, order)
+        opened.drop("from_load").write.mode("overwrite").parquet(f"{self.root}/from_load={load_id}")
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.parquet(self.root).withColumn("from_load", F.col("from_load").cast("bigint"))
+
+    def read(self) -> DataFrame:
+        """One row per version: ``version`` from 1 per key, ``to_load`` NULL for the current one."""
+        by_load = Window.partitionBy(self.key).orderBy("from_load")
+        return self._stored().select(
+            self.key,
+            F.row_number().over(by_load).alias("version"),
+            *self.values,
+            "from_load",
+            F.lead("from_load").over(by_load).alias("to_load"),
+        )

@@ -63,6 +63,12 @@ SURVIVOR_ORDER = [
 ]
 
 
+def survivor_columns(raw: DataFrame, prefix: str) -> list[str]:
+    """The columns, in order, whose smallest values decide which row stands for a vendor and pickup time."""
+    priority = [f"{prefix}_dropoff_datetime", *SURVIVOR_ORDER]
+    return priority + [c for c in raw.columns if c not in priority and c not in ("VendorID", f"{prefix}_pickup_datetime")]
+
+
 def stage_taxi(raw: DataFrame, prefix: str, trip_type=None, ehail_fee=None) -> DataFrame:
     """Stage a taxi trip table (green ``prefix='lpep'`` or yellow ``'tpep'``).
 
@@ -70,10 +76,8 @@ def stage_taxi(raw: DataFrame, prefix: str, trip_type=None, ehail_fee=None) -> D
     (yellow trips have neither).
     """
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
-    priority = [dropoff, *SURVIVOR_ORDER]
-    rest = [c for c in raw.columns if c not in priority and c not in ("VendorID", pickup)]
     kept = raw.filter(F.col("VendorID").isNotNull())
-    survivors = first_per_key(kept, ["VendorID", pickup], asc_nulls_last(priority + rest))
+    survivors = first_per_key(kept, ["VendorID", pickup], asc_nulls_last(survivor_columns(raw, prefix)))
 
     def col_or(name, const, dtype):
         return F.lit(const).cast(dtype) if const is not None else F.col(name).cast(dtype)

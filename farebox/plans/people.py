@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.loads import VersionedTable, present_columns
+from farebox.operators.loads import History, VersionedTable, present_columns
 from farebox.session import run_folder
 from farebox.sources.tables import read_table
 
@@ -79,3 +79,17 @@ def load_merge(spark: SparkSession, folder: str, table_dir: str | None = None) -
         batch = loads.filter(F.col("load_id") == load_id).select(*PERSON_COLUMNS, "updated_at")
         table.merge(batch, "ID", merge_order())
     return _result(table, loads)
+
+
+def load_history(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Every version of each person, with the load that brought it and the one that replaced it.
+
+    All deliveries but the last start the history; the last one extends the
+    stored table, as each later delivery would.
+    """
+    loads = read_table(spark, folder, "person_loads")
+    history = History(spark, table_dir or f"{run_folder(spark, 'load_history')}/person", "ID", PERSON_COLUMNS[1:])
+    *first, last = load_ids(loads)
+    history.create(loads.filter(F.col("load_id").isin(first)), "load_id", merge_order())
+    history.extend(loads.filter(F.col("load_id") == last), last, merge_order())
+    return history.read()

@@ -135,6 +135,15 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def build_result(report: DataFrame) -> DataFrame:
+    """One row that says whether a build passed, with its violated tests of either severity."""
+    violated = F.col("failures") > 0
+    return report.agg(
+        F.count_if(violated & (F.col("severity") == "error")).alias("error_tests"),
+        F.count_if(violated & (F.col("severity") == "warn")).alias("warn_tests"),
+    ).select(F.when(F.col("error_tests") > 0, "failed").otherwise("passed").alias("status"), "*")
+
+
 def build_trip_models(
     spark: SparkSession,
     folder: str,
@@ -147,8 +156,10 @@ def build_trip_models(
     Staged models, the zone dimension, both facts and the mart are written
     under ``warehouse``; each layer reads the stored layer below it, so no
     model is computed twice. The 13 test results are stored in
-    ``quality_report``. With ``fail_on_error=True`` an error-level violation
-    raises after everything has been written. Returns the stored mart.
+    ``quality_report`` and the outcome in ``build_result``: one row with
+    ``status`` 'failed' if an error-level test found violations, else 'passed'.
+    With ``fail_on_error=True`` a failed build also raises, after everything
+    has been written. Returns the stored mart.
     """
     wh = (warehouse or f"{run_folder(spark, 'models')}/warehouse").rstrip("/")
 
@@ -165,6 +176,7 @@ def build_trip_models(
     store(models.build_fact_fhv(stg_fhv, dim), "fact_fhv_trips")
     mart = store(models.build_monthly_zone_revenue(fact), "dm_monthly_zone_revenue")
     report = store(run_suite(stg_green, stg_yellow, stg_fhv, mart, zones), "quality_report")
+    store(build_result(report), "build_result")
     if fail_on_error:
         raise_on_errors(report.collect())
     return mart

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions.casts import text_to
+from farebox.functions.casts import text_to, unreadable
 
 FILE_PATTERN = r"^([A-Za-z]+)_tripdata_(\d{4})-(\d{2})(?:-(\d+))?\.csv$"
 
@@ -67,6 +67,23 @@ def split_fields(line: Column, width: int) -> Column:
     return F.array(*[s[f"f{i}"] for i in range(width)])
 
 
+# A field after its comma: quoted (a doubled quote stands for one), or all up to the next comma.
+QUOTED_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+
+
+def csv_fields(line: Column) -> Column:
+    """One CSV line to an array of all its field texts, however many there are.
+
+    Quotes around a field are removed. An empty field is an empty text.
+    """
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(QUOTED_FIELD), F.lit(1))
+    bare = F.transform(
+        found,
+        lambda f: F.when(f.startswith('"'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(f),
+    )
+    return F.when(F.contains(line, F.lit('"')), bare).otherwise(F.split(line, ",", -1))
+
+
 def header_names(lines: DataFrame) -> DataFrame:
     """``(source_file, header)``: each file's column names in file order.
 
@@ -115,6 +132,31 @@ def records_by_header(
     return joined.select(*[F.col(k) for k in keep], *out)
 
 
+def checked_records(lines: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
+    """Record lines typed by header name, none of them lost or failing.
+
+    Returns ``source_file``, ``line_number``, ``line``, the declared columns
+    and ``unreadable``: the names of columns whose value their type can't
+    hold (that value is NULL). In a file without a header line nothing can be
+    bound, so all its values are NULL.
+    """
+    headers = lines.filter(F.col("line_number") == 1).select("source_file", csv_fields(F.col("line")).alias("__header"))
+    positions = headers.select(
+        "source_file", *[F.array_position("__header", F.lit(n)).alias(f"__pos{i}") for i, (n, _) in enumerate(columns)]
+    )
+    records = lines.filter(F.col("line_number") > 1).withColumn("__fields", csv_fields(F.col("line")))
+    joined = records.join(positions, "source_file", "left")
+    texts = [F.when(F.col(f"__pos{i}") > 0, F.get("__fields", F.col(f"__pos{i}") - 1)) for i in range(len(columns))]
+    bad = [F.when(unreadable(t, dtype), F.lit(name)) for t, (name, dtype) in zip(texts, columns)]
+    return joined.select(
+        "source_file",
+        "line_number",
+        "line",
+        *[F.when(~unreadable(t, dtype), text_to(t, dtype)).alias(name) for t, (name, dtype) in zip(texts, columns)],
+        F.array_compact(F.array(*bad)).alias("unreadable"),
+    )
+
+
 def records_by_position(
     lines: DataFrame,
     columns: list[tuple[str, T.DataType]],

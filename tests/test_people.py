@@ -1,16 +1,16 @@
 import pytest
 
-from farebox.operators.loads import VersionedTable
+from farebox.operators.loads import History, VersionedTable
 from farebox.plans import people
 from tests.duckdb_compare import assert_matches, rows_equal, spark_rows
 
 
-@pytest.mark.parametrize("name", ["load_replace", "load_append", "load_merge"])
+@pytest.mark.parametrize("name", ["load_replace", "load_append", "load_merge", "load_history"])
 def test_load_matches_reference_sql(spark, sf01, name):
     assert_matches(getattr(people, name)(spark, sf01), sf01, name)
 
 
-@pytest.mark.parametrize("name", ["load_replace", "load_append", "load_merge"])
+@pytest.mark.parametrize("name", ["load_replace", "load_append", "load_merge", "load_history"])
 def test_load_on_odd_rows(spark, odd, name):
     assert_matches(getattr(people, name)(spark, odd), odd, name)
 
@@ -68,3 +68,42 @@ def test_append_keeps_earlier_files_and_merge_publishes_new_versions(spark, scra
     t.merge(_batch2(spark), "ID", [F.col("Name").desc()])
     assert t.current_version() == 2 and os.path.isdir(f"{root}/version=000002")
     assert VersionedTable(spark, root).current_version() == 2
+
+
+PEOPLE = "ID long, Name string, Age long, load_id long, updated_at long"
+
+
+def _history(spark, root, rows):
+    """A history of made-up people; the record updated last counts."""
+    from pyspark.sql import functions as F
+
+    history, order = History(spark, root, "ID", ["Name", "Age"]), [F.col("updated_at").desc()]
+    frame = lambda loads: spark.createDataFrame([r for r in rows if r[3] in loads], PEOPLE)
+    return history, order, frame
+
+
+def test_versions_chain_across_loads(spark, scratch):
+    rows = [
+        (1, "Ana", 30, 1, 1), (1, "Ana", 31, 1, 2),  # the later record of a load counts
+        (1, "Ana", 31, 2, 3),  # nothing new
+        (1, "ana", 31, 3, 4), (1, "Ana", 31, 4, 5),  # case counts; values may return
+        (2, None, None, 2, 1), (2, None, None, 4, 1),  # NULL equals NULL
+        (None, "Nobody", 1, 1, 1),
+    ]
+    history, order, frame = _history(spark, f"{scratch}/h", rows)
+    history.create(frame({1, 2, 3}), "load_id", order)
+    want = [(1, 1, "Ana", 31, 1, 3), (1, 2, "ana", 31, 3, None), (2, 1, None, None, 2, None)]
+    assert sorted(map(tuple, history.read().collect())) == want
+    for _ in range(2):  # applying the last load again changes nothing
+        history.extend(frame({4}), 4, order)
+        assert sorted(map(tuple, history.read().collect())) == [want[0], (1, 2, "ana", 31, 3, 4), (1, 3, "Ana", 31, 4, None), want[2]]
+    with pytest.raises(ValueError, match="older"):
+        history.extend(frame({2}), 2, order)
+
+
+def test_extending_leaves_earlier_files_alone(spark, scratch):
+    history, order, frame = _history(spark, f"{scratch}/h", [(1, "Ana", 30, 1, 1), (1, "Ana", 31, 2, 1)])
+    history.create(frame({1}), "load_id", order)
+    before = set(history.read().inputFiles())
+    history.extend(frame({2}), 2, order)
+    assert before < set(history.read().inputFiles())

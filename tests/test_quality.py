@@ -27,6 +27,7 @@ def test_report_has_thirteen_tests(spark, sf01):
 def test_build_fails_after_writing_on_error_level_violation(spark, sf01, scratch):
     with pytest.raises(DataTestError):
         quality.build_trip_models(spark, sf01, warehouse=f"{scratch}/wh", fail_on_error=True)
+    assert spark.read.parquet(f"{scratch}/wh/build_result").first()["status"] == "failed"
     report = spark.read.parquet(f"{scratch}/wh/quality_report")
     assert report.count() == 13
     assert spark.read.parquet(f"{scratch}/wh/dm_monthly_zone_revenue").count() > 0
@@ -93,3 +94,8 @@ def test_check_operators_return_violating_rows(spark):
 
     with pytest.raises(DataTestError):
         raise_on_errors(report.collect())
+
+
+def test_warnings_do_not_fail_a_build(spark):
+    report = [("m", "unique", "c", "warn", 3), ("m", "not_null", "c", "error", 0)]
+    assert tuple(quality.build_result(spark.createDataFrame(report, quality.REPORT_SCHEMA)).first()) == ("passed", 0, 1)
