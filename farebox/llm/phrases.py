@@ -17,7 +17,7 @@ read, so other columns may have any name. Without any frequent phrase the result
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -32,7 +32,8 @@ from farebox.llm.text import Texts, hash_spans, lower_ascii, mix, text_batches,
 LONGEST = 5
 LEAST = 100
 TOP = 2000
-HELD, WORDS_HELD = 1 << 21, 1 << 19
+HELD = 1 << 19
+BLOCK_BYTES = 1 << 20
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[list(b".,;:!?\n\v\f\r")] = True
 
@@ -68,42 +69,32 @@ class _Counts:
         keys, at = np.unique(np.concatenate([k for k, _ in self.held]), return_inverse=True)
         return keys, np.bincount(at, np.concatenate([n for _, n in self.held]), len(keys)).astype(np.int64)
 
-    def taken(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def taken(self) -> Iterator[pa.RecordBatch]:
         """All sums in slices; nothing is held afterwards."""
         keys, counts = self._sums() if self.held else (np.zeros(0, np.int64), np.zeros(0, np.int64))
         self.held = []
         for i in range(0, len(keys), 1 << 16):
-            yield keys[i : i + (1 << 16)], counts[i : i + (1 << 16)]
+            yield pa.RecordBatch.from_pydict({"key": keys[i : i + (1 << 16)], "n": counts[i : i + (1 << 16)]})
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """`(lang, word, key, n)` for every word of every language."""
+def _group_counts(rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> DataFrame:
+    """`(key, n)`: how often `keys_of` gives each key over all rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, spelled = _Counts(), {}
+        counts = _Counts()
+        for keys in keys_of(batches):
+            counts.add(keys)
+            if counts.full():
+                yield from counts.taken()
+        yield from counts.taken()
 
-        def taken() -> Iterator[pa.RecordBatch]:
-            for keys, n in counts.taken():
-                langs, words = zip(*[spelled[key] for key in keys.tolist()])
-                yield pa.RecordBatch.from_pydict({"lang": langs, "word": words, "key": keys, "n": n})
-            spelled.clear()
+    # Sums within a task are done, so rows go straight to the task that adds them up.
+    return rows.mapInArrow(run, "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
 
-        for batch in text_batches(batches):
-            texts, langs = texts_of(batch.column("text")), batch.column("lang").to_pylist()
-            _, words, starts, ends = placed_words(texts, batch.column("lang"))
-            counts.add(words)
-            data = lower_ascii(texts.data).tobytes()
-            keys, at = np.unique(words, return_index=True)
-            owner = np.searchsorted(texts.bounds, starts[at], "right") - 1
-            for key, text, start, end in zip(keys.tolist(), owner.tolist(), starts[at].tolist(), ends[at].tolist()):
-                if key not in spelled:
-                    spelled[key] = langs[text], data[start:end].decode()
-            if len(spelled) > WORDS_HELD:
-                yield from taken()
-        yield from taken()
-
-    found = docs.mapInArrow(run, "lang string, word string, key long, n long")
-    return found.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in text_batches(batches, most=BLOCK_BYTES):
+        yield placed_words(texts_of(batch.column("text")), batch.column("lang"))[1]
 
 
 def _joined(place: np.ndarray, phrase: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +131,36 @@ def _semi_joined(place: np.ndarray, keys: np.ndarray, numbers: Lookup) -> pa.Rec
     return _block(place[found >= 0], found[found >= 0])
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for place, phrase in _places(batch):
+            yield _joined(place, phrase)[1]
+
+
 RELATION = "steps binary, phrases binary"
+WORDS = pa.list_(pa.struct([("id", pa.int64()), ("lang", pa.string()), ("word", pa.string())]))
+SIZES = pa.list_(pa.struct([("lang", pa.string()), ("n", pa.int64())]))
+
+
+def _word_relation(docs: DataFrame, numbers: Lookup) -> DataFrame:
+    """The relation of single words; each block also spells its frequent words and counts all words by language."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, most=BLOCK_BYTES):
+            texts, langs = texts_of(batch.column("text")), batch.column("lang").to_pylist()
+            place, keys, starts, ends = placed_words(texts, batch.column("lang"))
+            found = numbers.values(keys)
+            known = np.flatnonzero(found >= 0)
+            ids, at = np.unique(found[known], return_index=True)
+            at, data = known[at], lower_ascii(texts.data).tobytes()
+            owner = (np.searchsorted(texts.bounds, starts[at], "right") - 1).tolist()
+            spans = zip(ids.tolist(), owner, starts[at].tolist(), ends[at].tolist())
+            words = [{"id": i, "lang": langs[text], "word": data[start:end].decode()} for i, text, start, end in spans]
+            sizes = [{"lang": lang, "n": n} for lang, n in zip(langs, np.diff(np.searchsorted(starts, texts.bounds)).tolist())]
+            block = _block(place[known], found[known])
+            yield pa.RecordBatch.from_arrays([*block.columns, pa.array([words], WORDS), pa.array([sizes], SIZES)], [*block.schema.names, "words", "sizes"])
+
+    return docs.mapInArrow(run, f"{RELATION}, words array<struct<id: long, lang: string, word: string>>, sizes array<struct<lang: string, n: long>>")
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -153,34 +173,17 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     spark = docs.sparkSession
     folder = shared_folder(spark, "phrases")
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    words = stored(_word_counts(docs), f"{folder}/words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    table, numbers = _numbered(words.where(F.col("n") >= least), folder, 1)
-
-    def first_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            place, keys, _, _ = placed_words(texts_of(batch.column("text")), batch.column("lang"))
-            yield _semi_joined(place, keys, numbers)
-
-    relation = stored(docs.mapInArrow(first_relation, RELATION), f"{folder}/relation-1")
-    known = table.select("id", "lang", F.col("word").alias("phrase"), "word", F.col("n").alias("a"), F.array("n").alias("heads"), F.array("n").alias("tails"))
+    table, numbers = _numbered(_group_counts(docs, _words).where(F.col("n") >= least), folder, 1)
+    relation = stored(_word_relation(docs, numbers), f"{folder}/relation-1")
+    totals = relation.select(F.explode("sizes").alias("size")).groupBy("size.lang").agg(F.sum("size.n").alias("n"))
+    words = relation.select(F.explode("words").alias("w")).groupBy("w.id").agg(F.first("w.lang").alias("lang"), F.first("w.word").alias("word"))
+    known = table.join(words, "id").select(
+        "id", "lang", F.col("word").alias("phrase"), "word", F.col("n").alias("a"), F.array("n").alias("heads"), F.array("n").alias("tails")
+    )
+    known, relation = stored(known, f"{folder}/phrases-1"), relation.select("steps", "phrases")
     found = []
     for k in range(2, longest + 1):
-
-        def taken(counts: _Counts) -> Iterator[pa.RecordBatch]:
-            return (pa.RecordBatch.from_pydict({"key": keys, "n": n}) for keys, n in counts.taken())
-
-        def count_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = _Counts()
-            for batch in batches:
-                for place, phrase in _places(batch):
-                    counts.add(_joined(place, phrase)[1])
-                    if counts.full():
-                        yield from taken(counts)
-            yield from taken(counts)
-
-        grouped = relation.mapInArrow(count_joined, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        table, numbers = _numbered(grouped.where(F.col("n") >= least), folder, k)
+        table, numbers = _numbered(_group_counts(relation, _runs).where(F.col("n") >= least), folder, k)
         # The longer phrase is its first part and the last word of its second part.
         part = lambda name: known.select(F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("lang", "phrase", "word", "a", "heads", "tails")])
         longer = table.select("id", "n", F.shiftright("key", 32).alias("left"), F.col("key").bitwiseAND(0xFFFFFFFF).alias("right"))
