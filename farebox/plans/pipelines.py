@@ -21,7 +21,7 @@ from farebox import schemas
 from farebox.functions.dates import as_date
 from farebox.functions.trips import snake_case_columns
 from farebox.operators.quality import assert_clean, clean_batch_counts
-from farebox.session import run_folder
+from farebox.session import checkpoint_root, run_folder, was_committed
 from farebox.sinks.database import read_table_back, replace_table
 from farebox.sinks.lake import average_file_size, read_csv, write_csv, write_n_files, write_partitioned
 from farebox.sources.csv_lines import (
@@ -31,7 +31,7 @@ from farebox.sources.csv_lines import (
     records_by_header,
     records_by_position,
 )
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_table, source_fingerprint, table_path
 
 log = logging.getLogger(__name__)
 
@@ -273,11 +273,26 @@ def write_partition_cluster(df: DataFrame, path: str, ts: str = GREEN_PICKUP, cl
     write_partitioned(df.withColumn("pickup_date", F.to_date(ts)), path, ["pickup_date"], [cluster], replace="all")
 
 
+def day_table(spark: SparkSession, folder: str) -> str:
+    """Path of the green trips partitioned by pickup day, kept under the checkpoint folder.
+
+    The path names the state of the source files, so the table is written once
+    for each state and reused until a file changes. A table that a lost job
+    left half-written is written again.
+    """
+    root = f"{checkpoint_root(spark).rstrip('/')}/farebox/green_trips_by_day"
+    path = f"{root}/source={source_fingerprint(spark, table_path(folder, 'green_trips'))}"
+    if not was_committed(spark, path):
+        write_partition_cluster(read_table(spark, folder, "green_trips"), path)
+    return path
+
+
 def partition_cluster_trips(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """Green trips stored partitioned by pickup day and clustered by pickup zone."""
-    path = table_dir or f"{run_folder(spark, 'partitioned')}/green_trips"
-    write_partition_cluster(read_table(spark, folder, "green_trips"), path)
-    return spark.read.parquet(path)
+    if table_dir is None:
+        return spark.read.parquet(day_table(spark, folder))
+    write_partition_cluster(read_table(spark, folder, "green_trips"), table_dir)
+    return spark.read.parquet(table_dir)
 
 
 def june_distinct_zones(
@@ -290,11 +305,8 @@ def june_distinct_zones(
     """Distinct pickup zones in a date range, read from the day-partitioned table.
 
     The filter is on the partition column, so only the matching day folders
-    are listed and read. Without ``table_dir`` the table is built first.
+    are listed and read. Without ``table_dir`` the kept day table is used.
     """
-    if table_dir is None:
-        table_dir = f"{run_folder(spark, 'partitioned')}/green_trips"
-        write_partition_cluster(read_table(spark, folder, "green_trips"), table_dir)
-    table = spark.read.parquet(table_dir)
+    table = spark.read.parquet(table_dir or day_table(spark, folder))
     days = table.filter(F.col("pickup_date").between(F.lit(as_date(first)), F.lit(as_date(last))))
     return days.agg(F.count_distinct("PULocationID").alias("distinct_pickup_zones"))

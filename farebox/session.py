@@ -76,3 +76,9 @@ def finished_versions(spark: SparkSession, root: str, label: str) -> list[int]:
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{label}=*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found)
+
+
+def was_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` was committed."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)

@@ -7,10 +7,13 @@
 * The latest-dropoff and trailing-window views are dynamic filters: a row
   belongs to the view only while it is tied at, or close enough to, the
   latest time seen. With append-only input the latest time never falls, so a
-  row that leaves the view never returns. Each micro-batch unions the rows
-  retained by the previous batch with its own rows, recomputes the latest
-  time and keeps the rows that still qualify; the retained rows are a
-  versioned table, so a replayed batch gives the same result.
+  row that leaves the view never returns. Each micro-batch unions what the
+  previous batch retained with its own rows, recomputes the latest time and
+  keeps what still qualifies; the retained rows or counts are a versioned
+  table, so a replayed batch gives the same result.
+
+The trip table is streamed in place. Given a ``run_dir``, a later call takes
+only the trips that have arrived since.
 """
 
 from __future__ import annotations
@@ -22,27 +25,23 @@ from farebox.operators.joins import join_zone
 from farebox.operators.ranking import rank_bounded, rows_at_max
 from farebox.plans.adhoc import YELLOW_DROPOFF, YELLOW_PICKUP
 from farebox.session import run_folder
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_table, stream_table, table_path
 from farebox.streaming.state import BatchState, run_available
 
 
-def feed_records(records: DataFrame, folder: str, part: int, parts: int) -> None:
-    """Append one arbitrary slice (by row hash) of a table to a folder that a stream reads.
-
-    Replaying parts 0..parts-1 delivers every row once, in no particular order.
-    """
-    slot = F.pmod(F.xxhash64(*records.columns), F.lit(parts))
-    records.filter(slot == part).write.mode("append").parquet(folder)
+YELLOW_COLUMNS = ["PULocationID", "DOLocationID", YELLOW_PICKUP, YELLOW_DROPOFF]
 
 
-def _trip_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 16) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(folder)
+def yellow_stream(spark: SparkSession, folder: str, columns: list[str] = YELLOW_COLUMNS) -> DataFrame:
+    """The yellow trip table as a stream, read in place; only ``columns`` are read."""
+    return stream_table(spark, table_path(folder, "yellow_trips"), read_table(spark, folder, "yellow_trips").schema).select(*columns)
 
 
-def _drain(source: DataFrame, feed: str, parts: int, start) -> None:
-    for part in range(parts):
-        feed_records(source, feed, part, parts)
-        run_available(start)
+def _keep_current(trips: DataFrame, update, checkpoint: str) -> None:
+    """Run ``update`` on the trips that have arrived since the last run."""
+    run_available(
+        lambda: trips.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
 
 
 # --- latest dropoff ---------------------------------------------------------
@@ -69,40 +68,33 @@ def latest_dropoff_view(state: BatchState, zones: DataFrame) -> DataFrame:
     return out.select("taxi_zone", F.col(YELLOW_DROPOFF).alias("latest_dropoff_time"))
 
 
-def mv_latest_dropoff(spark: SparkSession, folder: str, parts: int = 2) -> DataFrame:
+def mv_latest_dropoff(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Zone(s) of the latest yellow dropoff, maintained batch by batch."""
-    run = run_folder(spark, "mv_latest")
-    yellow = read_table(spark, folder, "yellow_trips")
+    run = run_dir or run_folder(spark, "mv_latest")
     state = BatchState(spark, f"{run}/state")
-    feed = f"{run}/feed"
-
-    def start():
-        return (
-            _trip_stream(spark, feed, yellow.schema)
-            .writeStream.foreachBatch(latest_dropoff_update(state))
-            .option("checkpointLocation", f"{run}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    _drain(yellow, feed, parts, start)
+    _keep_current(yellow_stream(spark, folder, ["DOLocationID", YELLOW_DROPOFF]), latest_dropoff_update(state), f"{run}/checkpoint")
     return latest_dropoff_view(state, read_table(spark, folder, "zones"))
 
 
 # --- trailing window of pickups ---------------------------------------------
 
-WINDOW_SCHEMA = f"PULocationID long, {YELLOW_PICKUP} timestamp_ntz"
+WINDOW_SCHEMA = f"PULocationID long, {YELLOW_PICKUP} timestamp_ntz, trips long"
 
 
 def trailing_window_update(state: BatchState, hours: float):
-    """Per batch: keep the rows strictly within ``hours`` of the latest pickup seen."""
+    """Per batch: keep counts of pickups strictly within ``hours`` of the latest pickup seen.
+
+    One count per zone and second, so the state is bounded by the window and
+    the zones, however many trips arrive.
+    """
     seconds = int(round(hours * 3600))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("PULocationID", YELLOW_PICKUP).filter(F.col(YELLOW_PICKUP).isNotNull())
+        key = ["PULocationID", YELLOW_PICKUP]
+        rows = batch.filter(F.col(YELLOW_PICKUP).isNotNull()).groupBy(*key).agg(F.count(F.lit(1)).alias("trips"))
         prev = state.previous(batch_id)
         if prev is not None:
-            rows = prev.unionByName(rows)
+            rows = prev.unionByName(rows).groupBy(*key).agg(F.sum("trips").alias("trips"))
         latest = rows.agg(F.max(YELLOW_PICKUP).alias("__latest"))
         kept = rows.join(
             F.broadcast(latest),
@@ -116,27 +108,15 @@ def trailing_window_update(state: BatchState, hours: float):
 def busiest_zones_view(state: BatchState, zones: DataFrame) -> DataFrame:
     kept = state.read_latest(WINDOW_SCHEMA)
     out = join_zone(kept, zones, "PULocationID", "LocationID", {"Zone": "zone"}, how="inner")
-    counts = out.groupBy("zone").agg(F.count(F.lit(1)).alias("trips"))
+    counts = out.groupBy("zone").agg(F.sum("trips").alias("trips"))
     return rank_bounded(counts, "busy_rank", [F.col("trips").desc(), F.col("zone").asc_nulls_last()])
 
 
-def mv_busiest_zones(spark: SparkSession, folder: str, hours: float = 17, parts: int = 2) -> DataFrame:
+def mv_busiest_zones(spark: SparkSession, folder: str, hours: float = 17, run_dir: str | None = None) -> DataFrame:
     """Pickups per zone within the hours before the latest pickup, maintained batch by batch."""
-    run = run_folder(spark, "mv_busiest")
-    yellow = read_table(spark, folder, "yellow_trips")
+    run = run_dir or run_folder(spark, "mv_busiest")
     state = BatchState(spark, f"{run}/state")
-    feed = f"{run}/feed"
-
-    def start():
-        return (
-            _trip_stream(spark, feed, yellow.schema)
-            .writeStream.foreachBatch(trailing_window_update(state, hours))
-            .option("checkpointLocation", f"{run}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    _drain(yellow, feed, parts, start)
+    _keep_current(yellow_stream(spark, folder, ["PULocationID", YELLOW_PICKUP]), trailing_window_update(state, hours), f"{run}/checkpoint")
     return busiest_zones_view(state, read_table(spark, folder, "zones"))
 
 
@@ -155,7 +135,6 @@ def zone_pair_aggregate(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "DOLocationID",
         F.timestamp_diff("SECOND", F.col(YELLOW_PICKUP), F.col(YELLOW_DROPOFF)).alias("secs"),
     )
-    zones = zones
     t = join_zone(t, zones, "PULocationID", "LocationID", {"Zone": "pickup_zone"}, how="inner")
     t = join_zone(t, zones, "DOLocationID", "LocationID", {"Zone": "dropoff_zone"}, how="inner")
     return t.groupBy("pickup_zone", "dropoff_zone").agg(
@@ -177,33 +156,27 @@ def zone_pair_view(totals: DataFrame) -> DataFrame:
     )
 
 
-def _zone_pair_totals(spark: SparkSession, folder: str, parts: int) -> DataFrame:
-    run = run_folder(spark, "mv_pairs")
-    yellow = read_table(spark, folder, "yellow_trips")
-    zones = read_table(spark, folder, "zones")
-    state = BatchState(spark, f"{run}/state")
-    feed = f"{run}/feed"
-
-    def start():
-        agg = zone_pair_aggregate(_trip_stream(spark, feed, yellow.schema), zones)
-        return (
-            agg.writeStream.outputMode("complete")
-            .foreachBatch(lambda batch, batch_id: state.write(batch, batch_id))
-            .option("checkpointLocation", f"{run}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    _drain(yellow, feed, parts, start)
-    return state.read_latest(PAIR_SCHEMA)
+def run_zone_pairs(trips: DataFrame, zones: DataFrame, state: BatchState, checkpoint: str) -> None:
+    """Bring the stored totals up to date with the trips that have arrived."""
+    run_available(
+        lambda: zone_pair_aggregate(trips, zones)
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: state.write(batch, batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
-def mv_zone_pair_stats(spark: SparkSession, folder: str, parts: int = 2) -> DataFrame:
+def mv_zone_pair_stats(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Per-zone-pair trip-time statistics, maintained as yellow trips arrive."""
-    return zone_pair_view(_zone_pair_totals(spark, folder, parts))
+    run = run_dir or run_folder(spark, "mv_pairs")
+    state = BatchState(spark, f"{run}/state")
+    run_zone_pairs(yellow_stream(spark, folder), read_table(spark, folder, "zones"), state, f"{run}/checkpoint")
+    return zone_pair_view(state.read_latest(PAIR_SCHEMA))
 
 
-def mv_trip_time_anomalies(spark: SparkSession, folder: str, factor: float = 10, parts: int = 2) -> DataFrame:
+def mv_trip_time_anomalies(spark: SparkSession, folder: str, factor: float = 10, run_dir: str | None = None) -> DataFrame:
     """Zone pairs whose longest trip is at least ``factor`` times their average trip time."""
-    view = zone_pair_view(_zone_pair_totals(spark, folder, parts))
+    view = mv_zone_pair_stats(spark, folder, run_dir)
     return view.filter(F.col("max_trip_seconds") >= F.lit(factor) * F.col("avg_trip_seconds"))

@@ -196,3 +196,15 @@ def test_six_file_report(spark, sf01, scratch):
     P.fhv_month_six_files(spark, sf01, out_dir=f"{scratch}/six")
     r = average_file_size(spark, f"{scratch}/six").first()
     assert r["files"] == 6 and r["avg_bytes"] > 0
+
+
+def test_day_table_is_written_once_for_each_state_of_its_source(spark, tmp_path, sf001):
+    trips = spark.read.parquet(f"{sf001}/green_trips.parquet")
+    trips.write.parquet(f"{tmp_path}/green_trips.parquet")
+    path = P.day_table(spark, str(tmp_path))
+    files = {f: os.stat(f.removeprefix("file://")).st_mtime_ns for f in spark.read.parquet(path).inputFiles()}
+    assert P.day_table(spark, str(tmp_path)) == path
+    assert {f: os.stat(f.removeprefix("file://")).st_mtime_ns for f in spark.read.parquet(path).inputFiles()} == files
+    trips.limit(5).write.mode("append").parquet(f"{tmp_path}/green_trips.parquet")
+    again = P.day_table(spark, str(tmp_path))
+    assert again != path and spark.read.parquet(again).count() == trips.count() + 5

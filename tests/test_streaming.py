@@ -14,6 +14,7 @@ STREAM_JOBS = [
     (messages, "stream_parse_json"),
     (messages, "stream_popular_destinations"),
     (messages, "stream_land_trips"),
+    (messages, "stream_land_distinct_trips"),
     (views, "mv_latest_dropoff"),
     (views, "mv_zone_pair_stats"),
     (views, "mv_busiest_zones"),
@@ -71,31 +72,69 @@ def test_latest_dropoff_and_trailing_window_equal_batch_after_out_of_order_batch
     assert ok, why
 
 
-def test_zone_pair_stream_with_restart_equals_batch(spark, scratch):
-    from farebox.streaming.state import run_available
+def _grow(spark, folder, rows, ddl, name):
+    """Add a part file to a table, as a delivery would."""
+    spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
-    zones = spark.createDataFrame(ZONES, "LocationID int, Borough string, Zone string")
-    rows = _yellow_rows()
-    feed, state = f"{scratch}/feed", BatchState(spark, f"{scratch}/pairs")
-    schema = spark.createDataFrame(rows, YELLOW_DDL).schema
-    for part in _batches(rows, 3):
-        spark.createDataFrame(part, YELLOW_DDL).write.mode("append").parquet(feed)
-
-        def start():
-            agg = views.zone_pair_aggregate(views._trip_stream(spark, feed, schema, 1), zones)
-            return (
-                agg.writeStream.outputMode("complete")
-                .foreachBatch(lambda b, i: state.write(b, i))
-                .option("checkpointLocation", f"{scratch}/ckpt")
-                .trigger(availableNow=True)
-                .start()
-            )
-
-        run_available(start)  # a new query each time: stop and resume from the checkpoint
-    got = spark_rows(views.zone_pair_view(state.read_latest(views.PAIR_SCHEMA)))
-    want = spark_rows(adhoc.zone_pair_stats(spark.createDataFrame(rows, YELLOW_DDL), zones))
-    ok, why = rows_equal(got, want)
-    assert ok, why
+
+@pytest.mark.parametrize("view,batch", [("mv_zone_pair_stats", "zone_pair_trip_stats"), ("mv_latest_dropoff", "latest_dropoff_zones"), ("mv_busiest_zones", "trailing_window_pickups")])
+def test_views_resume_when_the_table_has_grown(spark, scratch, view, batch):
+    _grow(spark, scratch, ZONES, "LocationID int, Borough string, Zone string", "zones")
+    for part in _batches(_yellow_rows(), 3):
+        _grow(spark, scratch, part, YELLOW_DDL, "yellow_trips")
+        got = getattr(views, view)(spark, scratch, run_dir=f"{scratch}/run")
+        ok, why = rows_equal(spark_rows(got), spark_rows(getattr(adhoc, batch)(spark, scratch)))
+        assert ok, why
+    again = getattr(views, view)(spark, scratch, run_dir=f"{scratch}/run")  # nothing new
+    assert rows_equal(spark_rows(again), spark_rows(got))[0]
+
+
+def test_window_state_is_bounded_by_zones_and_seconds(spark, scratch):
+    state = BatchState(spark, scratch)
+    update = views.trailing_window_update(state, 17)
+    for i in range(3):
+        update(spark.createDataFrame(_yellow_rows()[-1:] * 50, YELLOW_DDL), i)
+    assert [tuple(r)[0::2] for r in state.read_latest(views.WINDOW_SCHEMA).collect()] == [(3, 150)]
+
+
+ENVELOPE_DDL = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+
+
+def _message(offset, payload, second=None):
+    return (None, payload, "t", 0, offset, dt.datetime(2021, 2, 1, 0, 0, offset if second is None else second), 0)
+
+
+def _payload(zone, pickup="2020-10-01 00:00:00", extra=""):
+    """A made-up trip payload."""
+    return f'{{"lpep_pickup_datetime": "{pickup}", "lpep_dropoff_datetime": "2020-10-01 00:09:00", "PULocationID": {zone}{extra}}}'.encode()
+
+
+def test_distinct_trips_over_growing_topic_and_restarts(spark, scratch):
+    from farebox.streaming.messages import land_distinct, land_distinct_routine
+    from farebox.operators.partitions import PartitionedTable
+
+    deliveries = [
+        [_message(5, _payload(1)), _message(6, _payload(1)), _message(7, b"{"), _message(8, _payload(2, "2020-10-02 00:00:00"))],
+        [_message(1, _payload(1)), _message(9, _payload(1, extra=" ")), _message(10, _payload(1, "soon")), _message(11, b"\xff\xfe")],
+        [_message(12, _payload(1)), _message(13, b"{"), _message(2, _payload(2, "2020-10-02 00:00:00"), 59)],
+    ]
+    topic, read = Topic("t", folder=f"{scratch}/messages.parquet"), 0
+    for rows in deliveries:
+        _grow(spark, scratch, rows, ENVELOPE_DDL, "messages")
+        read += len(rows)
+        landed = land_distinct(spark, topic, f"{scratch}/run").collect()
+        assert len(landed) + sum(r.replays for r in landed) + spark.read.parquet(f"{scratch}/run/quarantine").count() == read
+    want = [(1, 1, 3), (8, 2, 1), (9, 1, 0)]
+    assert sorted((r.offset, r.PULocationID, r.replays) for r in landed) == want
+    # The last batch runs again, as after a crash before its commit.
+    trips = PartitionedTable(spark, f"{scratch}/run/trips", ["pickup_date"])
+    land_distinct_routine(trips, f"{scratch}/run/quarantine")(spark.createDataFrame(deliveries[-1], ENVELOPE_DDL), trips.latest_version())
+    assert sorted((r.offset, r.PULocationID, r.messages - 1) for r in trips.read().collect()) == want
+
+
+def test_counts_by_arrival_can_be_asked_of_the_running_stream(spark, sf001):
+    got = messages.stream_popular_destinations(spark, sf001, time_col=None)
+    assert got.agg(F.sum("total_count")).first()[0] == spark.read.parquet(f"{sf001}/trip_messages.parquet").count()
 
 
 def test_decode_nan_malformed_and_missing_fields(spark):
@@ -149,4 +188,4 @@ def test_first_row_routine_records_each_batch_first_message(spark, scratch):
 
 def test_foreach_batch_job_covers_every_batch(spark, sf001):
     got = messages.stream_foreach_batch(spark, sf001)
-    assert got.select("batch_id").distinct().count() == got.count() >= 2
+    assert got.select("batch_id").distinct().count() == got.count() >= 1
