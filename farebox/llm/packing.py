@@ -104,16 +104,25 @@ def _best_first(scores: np.ndarray, size: int) -> Iterator[int]:
 
 
 def pack(ids: np.ndarray, sizes: np.ndarray, corpus: Corpus, length: int = LENGTH) -> Iterator[tuple[int, int, int, int, int]]:
-    """Pieces of one shard: (document, start in it, piece length, sequence, offset in it)."""
+    """Pieces of one shard: (document, start in it, piece length, sequence, offset in it).
+
+    When a sequence has room left but its seed no more neighbours, it ends there, so that it doesn't run on into another
+    subject: it is cut at powers of two, which need no padding. Parts below an eighth of `length` are joined at the end.
+    """
     index, unused = Index(ids, sizes, corpus), np.ones(len(sizes), bool)
     first = np.cumsum(sizes) - sizes
-    sequence, filled, open_pieces = 0, 0, []
-    ranked, seed, start = iter(()), 0, 0
-    document = None
+    sequence, filled, open_pieces, crumbs = 0, 0, [], []
+    ranked, seed = iter(()), 0
     for _ in range(len(sizes)):
-        if document is None:  # best unused neighbour of the sequence's seed, else the next document
-            document = next((d for d in ranked if unused[d]), None)
-        if document is None:
+        document = next((d for d in ranked if unused[d]), None)
+        if document is None:  # no neighbour is left: the next document opens a sequence
+            for pieces in _cut(open_pieces):
+                if sum(size for _, _, size in pieces) * 8 >= length:
+                    yield from _placed(pieces, sequence)
+                    sequence += 1
+                else:
+                    crumbs += pieces
+            filled, open_pieces = 0, []
             while not unused[seed]:
                 seed += 1
             document = seed
@@ -121,28 +130,43 @@ def pack(ids: np.ndarray, sizes: np.ndarray, corpus: Corpus, length: int = LENGT
         fresh = filled == 0
         while start < sizes[document]:
             size = min(int(sizes[document]) - start, length - filled)
-            open_pieces.append((document, start, size, sequence, filled))
+            open_pieces.append((document, start, size))
             start, filled = start + size, filled + size
             if filled == length:
-                yield from open_pieces
+                yield from _placed(open_pieces, sequence)
                 sequence, filled, open_pieces, fresh = sequence + 1, 0, [], True
         if filled and fresh:  # this document opens the sequence: look up what belongs with it
             scores = index.scores(ids[first[document] : first[document] + sizes[document]]) * unused
             ranked = _best_first(scores, length // 8)
-        document = None
-    for document, start, size, _, offset in open_pieces:  # cut what is left at powers of two
+    for pieces in _cut(crumbs + open_pieces, length):
+        yield from _placed(pieces, sequence)
+        sequence += 1
+
+
+def _placed(pieces: list[tuple[int, int, int]], sequence: int) -> Iterator[tuple[int, int, int, int, int]]:
+    offset = 0
+    for document, start, size in pieces:
+        yield document, start, size, sequence, offset
+        offset += size
+
+
+def _cut(pieces: list[tuple[int, int, int]], length: int = LENGTH) -> Iterator[list[tuple[int, int, int]]]:
+    """Cut pieces that follow each other into runs of `length` ids, and what is left into powers of two, longest first."""
+    left = sum(size for _, _, size in pieces)
+    room, run = min(length, _power(left)), []
+    for document, start, size in pieces:
         while size:
-            ends = _power_ends(filled)
-            at = int(np.searchsorted(ends, offset, "right"))
-            before = int(ends[at - 1]) if at else 0
-            part = min(size, int(ends[at]) - offset)
-            yield document, start, part, sequence + at, offset - before
-            start, size, offset = start + part, size - part, offset + part
+            part = min(size, room)
+            run.append((document, start, part))
+            start, size, room, left = start + part, size - part, room - part, left - part
+            if not room:
+                yield run
+                room, run = min(length, _power(left)), []
 
 
-def _power_ends(size: int) -> np.ndarray:
-    """Where to cut `size` ids so that each part's length is a power of two, longest first."""
-    return np.cumsum([1 << bit for bit in range(size.bit_length() - 1, -1, -1) if size >> bit & 1])
+def _power(size: int) -> int:
+    """The largest power of two up to `size`, 0 for 0."""
+    return 1 << size.bit_length() - 1 if size else 0
 
 
 def _encoded(docs: DataFrame, words: WordIds, end: int) -> DataFrame:
