@@ -108,10 +108,11 @@ def _numbered(frequent: DataFrame, folder: str, k: int) -> tuple[DataFrame, Look
     frequent = stored(frequent, f"{folder}/frequent-{k}")
     parts = max(1, int(frequent.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = frequent.repartition(parts, "key")
-    # Spark numbers the rows of each partition from 0 on; the partition's own number goes into the bits above.
+    # Spark numbers the rows of each partition from 0 on; the partition's own number goes into the bits below, so that
+    # all ids stay small and take little room in shuffles.
     row, bits = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1), 31 - parts.bit_length()
     row = F.when(row < 1 << bits, row).otherwise(F.raise_error(F.lit("too many frequent phrases; ask for more occurrences")).cast("long"))
-    table = stored(ordered.withColumn("id", F.shiftleft(F.spark_partition_id().cast("long"), bits) + row), f"{folder}/numbered-{k}")
+    table = stored(ordered.withColumn("id", F.shiftleft(row, 31 - bits) + F.spark_partition_id()), f"{folder}/numbered-{k}")
     return table, lookup(table.select("key", "id"), folder, f"numbers-{k}")
 
 
