@@ -16,7 +16,8 @@ BEFORE_NAN = r'\G((?:[^"N]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|N(?!aN))*+)NaN'
 def parsed_records(messages: DataFrame) -> DataFrame:
     """Messages with their JSON ``text`` and its ``record``, NULL unless the text is one JSON object.
 
-    The bare token NaN reads as null. An object that repeats a field name is malformed.
+    The bare token NaN reads as null. An object that repeats a field name, at
+    any depth, is malformed.
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
     text = F.when(F.contains(text, F.lit("NaN")), F.regexp_replace(text, BEFORE_NAN, "$1null")).otherwise(text)
