@@ -8,8 +8,12 @@ Such pairs are found by their deletion neighbourhoods: every line gives a hashed
 lines within one edit share a key. One edit leaves the first or the last half of a line untouched, so only lines that
 share a half with another line emit their neighbourhoods. Pairs found by key are verified word by word.
 
+What a pass over the texts finds is stored for lookups by the next pass, so no text is ever shuffled, and a line that
+fills a large part of the corpus is counted where it is read.
+
 Documents keep all their columns; one whose lines all repeat earlier ones keeps an empty text, and a null text stays
-null. Rows with the same doc_id are taken for copies of one document and lose the same lines.
+null. A row without doc_id comes before all others. Rows that share a doc_id are versions of one document: a line that
+stands at the same place in several of them stays in each.
 """
 
 from __future__ import annotations
@@ -18,16 +22,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.lookup import Lookup, lookup
 from farebox.llm.shared import shared_folder, stored
 from farebox.llm.text import mix, text_batches, texts_of, words_of
 
 NEAR_WORDS = 10
 _P = 0x9E3779B97F4A7C15
 _POWER, _INVERSE = np.uint64(_P), np.uint64(pow(_P, -1, 2**64))
-_LINE = "doc_id long, line int, hash long"
+_NO_ID = -(2**63)
 
 
 def _powers(base: np.uint64, size: int) -> np.ndarray:
@@ -36,22 +42,13 @@ def _powers(base: np.uint64, size: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-class _Lines:
-    """All lines of a batch as ranges of words, with hashes of any run of words from one running sum."""
+class _Runs:
+    """Hashes of any run of words, from one running sum."""
 
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        texts = texts_of(batch.column("text"))
-        words = words_of(texts)
-        self.words = words.hashes
-        breaks = np.flatnonzero(texts.data == 10)
-        starts = np.sort(np.concatenate([texts.bounds[:-1], breaks + 1]))
-        self.first = np.searchsorted(words.starts, starts)
-        self.last = np.append(self.first[1:], len(self.words))
-        lines = 1 + np.searchsorted(breaks, texts.bounds[1:]) - np.searchsorted(breaks, texts.bounds[:-1])
-        self.owner = np.repeat(np.arange(batch.num_rows), lines)
-        self.line = np.arange(len(starts)) - np.repeat(np.cumsum(lines) - lines, lines)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.words * _powers(_POWER, len(self.words))[:-1])])
-        self.inverse = _powers(_INVERSE, len(self.words))
+    def __init__(self, words: np.ndarray) -> None:
+        self.words = words
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_POWER, len(words))[:-1])])
+        self.inverse = _powers(_INVERSE, len(words))
 
     def run(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
@@ -62,59 +59,117 @@ class _Lines:
         ends = np.uint64(0x51ED270B)
         return np.stack([self.run(a, a + few), self.run(a, a + many), self.run(b - few, b) ^ ends, self.run(b - many, b) ^ ends], axis=1)
 
-    def without_each_word(self, a: int, b: int) -> np.ndarray:
-        """Hashes of a line without its first, second, ... word, equal to the hash of a line that never had it."""
-        i = np.arange(a, b)
+    def without_each_word(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of each line without its first, second, ... word, equal to the hash of a line that never had it.
+
+        With the line and the place of the word that each hash leaves out.
+        """
+        size = b - a
+        line = np.repeat(np.arange(len(a)), size)
+        place = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
+        a, b, i = a[line], b[line], a[line] + place
         rest = (self.sums[i] - self.sums[a]) + (self.sums[b] - self.sums[i + 1]) * _INVERSE
-        return mix(rest * self.inverse[a] + np.uint64(b - a - 1))
+        return mix(rest * self.inverse[a] + (b - a - 1).astype(np.uint64)), line, place
 
 
-def _all_lines(docs: DataFrame) -> DataFrame:
-    """Every line that has words: its place, hash, and keys of its halves."""
+class _Lines(_Runs):
+    """The lines of a batch that have words: their document, place, hash and range of words."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        texts = texts_of(batch.column("text"))
+        words = words_of(texts)
+        super().__init__(words.hashes)
+        breaks = np.flatnonzero(texts.data == 10)
+        starts = np.sort(np.concatenate([texts.bounds[:-1], breaks + 1]))
+        first = np.searchsorted(words.starts, starts)
+        last = np.append(first[1:], len(self.words))
+        lines = 1 + np.searchsorted(breaks, texts.bounds[1:]) - np.searchsorted(breaks, texts.bounds[:-1])
+        line = np.arange(len(starts)) - np.repeat(np.cumsum(lines) - lines, lines)
+        at = np.flatnonzero(last > first)
+        self.first, self.last, self.line = first[at], last[at], line[at]
+        self.owner = np.repeat(np.arange(batch.num_rows), lines)[at]
+        self.doc = pc.fill_null(batch.column("doc_id"), _NO_ID).to_numpy(zero_copy_only=False)[self.owner]
+        self.hash = self.run(self.first, self.last).view(np.int64)
+
+    def repeats(self, seen: Lookup) -> np.ndarray:
+        """Which lines stand at another place than the first one of their kind."""
+        line = seen.values(self.hash, 2)
+        return (line >= 0) & ((line != self.line) | (seen.values(self.hash) != self.doc))
+
+
+def _seen(docs: DataFrame, folder: str) -> Lookup:
+    """The first place of every line that stands at several: hash, doc_id, line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             lines = _Lines(batch)
-            at = np.flatnonzero(lines.last > lines.first)
-            a, b = lines.first[at], lines.last[at]
-            keys = lines.halves(a, b).astype(np.int64)
-            keys = [np.unique(k).tolist() if n >= NEAR_WORDS - 1 else [] for k, n in zip(keys, b - a)]
-            columns = [
-                batch.column("doc_id").take(pa.array(lines.owner[at])),
-                pa.array(lines.line[at], pa.int32()),
-                pa.array(lines.run(a, b).astype(np.int64)),
-                pa.array(keys, pa.list_(pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "hash", "halves"])
+            yield pa.RecordBatch.from_pydict({"hash": lines.hash, "doc_id": lines.doc, "line": lines.line})
+
+    place = F.struct("doc_id", "line")
+    lines = docs.mapInArrow(run, "hash long, doc_id long, line long").groupBy("hash")
+    lines = lines.agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    return lookup(lines.select("hash", "first.doc_id", "first.line"), folder, "seen")
+
 
-    return docs.mapInArrow(run, f"{_LINE}, halves array<long>")
+def _shared(keys: DataFrame, folder: str, name: str) -> Lookup:
+    """The keys that several different lines have."""
+    found = keys.groupBy("key").agg(F.min("hash").alias("p"), F.max("hash").alias("q")).where("p < q")
+    return lookup(found.select("key"), folder, name)
 
 
-def _neighbourhoods(docs: DataFrame) -> DataFrame:
-    """For the lines named in `lines` of each row: their words, and the keys of their deletion neighbourhoods.
+def _long_lines(lines: _Lines, seen: Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """Lines long enough for near matches, each kind once, and the keys of their halves."""
+    at = np.flatnonzero((lines.last - lines.first >= NEAR_WORDS - 1) & ~lines.repeats(seen))
+    return at, lines.halves(lines.first[at], lines.last[at]).view(np.int64)
+
+
+def _likely_lines(docs: DataFrame, seen: Lookup, folder: str) -> DataFrame:
+    """Lines that share a half with another line: hash, first place and words."""
+
+    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            lines = _Lines(batch)
+            at, keys = _long_lines(lines, seen)
+            new = np.ones(keys.shape, bool)
+            new[:, 1::2] = keys[:, 1::2] != keys[:, ::2]
+            yield pa.RecordBatch.from_pydict({"key": keys[new], "hash": np.repeat(lines.hash[at], new.sum(axis=1))})
+
+    shared = _shared(docs.mapInArrow(halves, "key long, hash long"), folder, "halves")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            lines = _Lines(batch)
+            at, keys = _long_lines(lines, seen)
+            at = at[shared.has(keys.reshape(-1)).reshape(keys.shape).any(axis=1)]
+            words = [lines.words[a:b].tobytes() for a, b in zip(lines.first[at], lines.last[at])]
+            columns = {"hash": lines.hash[at], "doc_id": lines.doc[at], "line": lines.line[at], "words": pa.array(words, pa.binary())}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.mapInArrow(run, "hash long, doc_id long, line long, words binary")
+
+
+def _keys(lines: DataFrame, shared: Lookup | None = None) -> DataFrame:
+    """The keys of the lines' deletion neighbourhoods, all of them or those that other lines have too.
 
     `side` tells which keys may meet: a line that lost a word meets one that lost the word at the same place (0), and
     one that lost a word (1) meets a whole line (2).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            lines, rows = _Lines(batch), []
-            offset = np.searchsorted(lines.owner, np.arange(batch.num_rows))
-            for i, wanted in enumerate(batch.column("lines").to_pylist()):
-                for line in wanted:
-                    a, b = int(lines.first[offset[i] + line]), int(lines.last[offset[i] + line])
-                    less, whole = lines.without_each_word(a, b), lines.run(np.array([a]), np.array([b]))
-                    placed = mix(less + np.arange(1, b - a + 1, dtype=np.uint64))
-                    keys = np.concatenate([placed, less, whole]).astype(np.int64)
-                    sides = np.repeat([0, 1, 2], [len(placed), len(less), 1]).tolist()
-                    rows.append((int(whole.astype(np.int64)[0]), lines.words[a:b].tobytes(), list(zip(keys.tolist(), sides))))
-            hashes, words, keys = zip(*rows) if rows else ([], [], [])
-            kind = pa.list_(pa.struct([("key", pa.int64()), ("side", pa.int32())]))
-            keys = pa.array([[{"key": k, "side": s} for k, s in line] for line in keys], kind)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(words, pa.binary()), keys], ["hash", "words", "keys"])
-
-    return docs.mapInArrow(run, "hash long, words binary, keys array<struct<key: long, side: int>>")
+        for batch in text_batches(batches, "words", 1 << 20):
+            texts = [np.frombuffer(words.as_buffer(), np.uint64) for words in batch.column("words")]
+            last = np.cumsum([len(words) for words in texts])
+            less, line, place = _Runs(np.concatenate(texts)).without_each_word(np.append(0, last[:-1]), last)
+            hashes = batch.column("hash").to_numpy()
+            keys = np.concatenate([mix(less + place.astype(np.uint64) + np.uint64(1)).view(np.int64), less.view(np.int64), hashes])
+            line = np.concatenate([line, line, np.arange(len(hashes))])
+            side = np.repeat([0, 1, 2], [len(less), len(less), len(hashes)])
+            at = np.arange(len(keys)) if shared is None else np.flatnonzero(shared.has(keys))
+            columns = {"key": keys[at], "side": side[at], "hash": hashes[line[at]]}
+            columns |= {name: batch.column(name).to_numpy()[line[at]] for name in ("doc_id", "line")}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return lines.mapInArrow(run, "key long, side long, hash long, doc_id long, line long")
 
 
 def one_edit_apart(x: np.ndarray, y: np.ndarray) -> bool:
@@ -137,46 +192,47 @@ def _verified(pairs: DataFrame) -> DataFrame:
     return pairs.select("hash", "words", "earlier_words").mapInArrow(run, "hash long")
 
 
-def _near_lines(docs: DataFrame, distinct: DataFrame, folder: str) -> DataFrame:
+def _near_lines(docs: DataFrame, seen: Lookup, folder: str) -> Lookup:
     """Hashes of lines that are one word away from an earlier line."""
-    halves = distinct.select("hash", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("p"), F.max("hash").alias("q")).where("p < q").select("half")
-    likely = halves.join(shared, "half", "left_semi").select("hash").distinct()
-    likely = stored(distinct.join(likely, "hash", "left_semi").select("hash", "first"), f"{folder}/likely")
-    wanted = likely.groupBy("first.doc_id").agg(F.collect_list("first.line").alias("lines"))
-    lines = _neighbourhoods(docs.join(wanted, "doc_id").select("text", "lines")).dropDuplicates(["hash"])
-    lines = stored(lines.join(likely, "hash"), f"{folder}/neighbourhoods")
-    keys = lines.select("hash", "first", F.explode("keys").alias("k")).select("hash", "first", "k.*")
-    place = F.struct("first", "hash")
-    least = keys.groupBy("key").agg(*[F.min(F.when(F.col("side") == side, place)).alias(f"least{side}") for side in range(3)])
+    lines = stored(_likely_lines(docs, seen, folder).dropDuplicates(["hash"]), f"{folder}/likely")
+    keys = _keys(lines, _shared(_keys(lines).select("key", "hash"), folder, "keys"))
+    keys = stored(keys.select("key", "side", F.struct("doc_id", "line", "hash").alias("place")), f"{folder}/keys")
+    least = keys.groupBy("key").agg(*[F.min(F.when(F.col("side") == side, F.col("place"))).alias(f"least{side}") for side in range(3)])
     earliest = F.when(F.col("side") == 0, F.col("least0")).when(F.col("side") == 1, F.col("least2")).otherwise(F.col("least1"))
-    pairs = keys.join(least, "key").withColumn("earlier", earliest).where("earlier.first < first")
-    pairs = pairs.select("hash", F.col("earlier.hash").alias("earlier")).distinct()
+    pairs = keys.join(least, "key").withColumn("earlier", earliest).where("earlier < place")
+    pairs = pairs.select("place.hash", F.col("earlier.hash").alias("earlier")).distinct()
     words = lines.select("hash", "words")
     pairs = pairs.join(words, "hash").join(words.toDF("earlier", "earlier_words"), "earlier")
-    return _verified(pairs).distinct()
+    return lookup(_verified(pairs).distinct(), folder, "near")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """`docs` with repeated lines removed from `text`, and two more columns: `_lines` and `_removed`, counts of lines."""
+    """`docs` with repeated lines removed from `text`, and counts of lines in `_lines` and `_removed`.
+
+    Columns of these two names are replaced; any others may have any name.
+    """
     folder, source = shared_folder(docs.sparkSession, "line-dedup"), docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    lines = stored(_all_lines(source), f"{folder}/lines")
-    place = F.struct("doc_id", "line")
-    distinct = lines.groupBy("hash").agg(F.min(place).alias("first"), F.first("halves").alias("halves"))
-    distinct = stored(distinct, f"{folder}/distinct")
-    near = _near_lines(source, distinct, folder).withColumn("near", F.lit(True))
-    verdict = distinct.select("hash", "first").join(near, "hash", "left")
-    gone = lines.select("doc_id", "line", "hash").join(verdict, "hash").where(F.col("near") | ~place.eqNullSafe(F.col("first")))
-    gone = gone.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_gone"))
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i))
-    found = docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")), "left")
-    return found.withColumns(
+    seen = _seen(source, folder)
+    near = _near_lines(source, seen, folder)
+
+    @F.arrow_udf("array<int>")
+    def gone(doc_id: pa.Array, text: pa.Array) -> pa.Array:
+        found = []
+        for batch in text_batches(iter([pa.RecordBatch.from_arrays([doc_id, text], ["doc_id", "text"])])):
+            lines = _Lines(batch)
+            at = np.flatnonzero(lines.repeats(seen) | near.has(lines.hash))
+            found += np.split(lines.line[at], np.searchsorted(lines.owner[at], np.arange(1, batch.num_rows)))
+        return pa.array(found, pa.list_(pa.int32()))
+
+    lines = F.split("text", "\n", -1)
+    kept = F.filter(lines, lambda _, i: ~F.array_contains("_removed", i))
+    return docs.withColumn("_removed", gone(F.col("doc_id").cast("long"), "text")).withColumns(
         {
-            "_lines": F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).cast("long"),
-            "_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
-            "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+            "_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
+            "_removed": F.size("_removed").cast("long"),
+            "text": F.when(F.size("_removed") == 0, F.col("text")).otherwise(F.array_join(kept, "\n")),
         }
-    ).drop("_doc", "_gone")
+    )
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

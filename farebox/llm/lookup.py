@@ -52,8 +52,8 @@ class Lookup:
             start = max(start, stop)
         return found
 
-    def values(self, keys: np.ndarray) -> np.ndarray:
-        """The second column of each key's row, -1 for keys that do not occur. Keys must be unique in the table."""
+    def values(self, keys: np.ndarray, column: int = 1) -> np.ndarray:
+        """A column of each key's row, -1 for keys that do not occur. Keys must be unique in the table."""
         order = np.argsort(keys)
         out, cuts = np.full(len(keys), -1, np.int64), np.searchsorted(keys, self.last, "right", sorter=order)
         start = 0
@@ -61,7 +61,7 @@ class Lookup:
             if stop > start:
                 table, wanted = self._part(part), keys[order[start:stop]]
                 at = np.minimum(np.searchsorted(table[0], wanted), table.shape[1] - 1)
-                out[order[start:stop]] = np.where(table[0][at] == wanted, table[1][at], -1)
+                out[order[start:stop]] = np.where(table[0][at] == wanted, table[column][at], -1)
             start = max(start, stop)
         return out
 

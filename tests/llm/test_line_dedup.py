@@ -67,3 +67,23 @@ def test_repeated_rows_missing_ids_and_empty_tables(documents):
 def test_short_lines_go_and_blank_lines_stay(documents):
     rows = dedup_lines(documents("All rights reserved.\n\none", "two\n\nAll rights reserved.\n\none")).collect()
     assert sorted((r.doc_id, r.text, r._removed) for r in rows) == [(0, "All rights reserved.\n\none", 0), (1, "two\n\n", 2)]
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(documents):
+    long = "a b c d e f g h i j k l"
+    rows = dedup_lines(documents((1, f"{long}\nx y"), (1, f"other\n{long} m\nz"), (2, "x y\nz\nnew"), (None, "new"))).collect()
+    assert sorted((str(r.doc_id), r.text) for r in rows) == [("1", f"{long}\nx y"), ("1", "other\nz"), ("2", ""), ("None", "new")]
+
+
+def test_near_matches_count_rows_without_an_id(documents):
+    rows = dedup_lines(documents((None, "a b c d e f g h i j k l"), (3, "a b c d e f g h i j k X"))).collect()
+    assert sorted((str(r.doc_id), r.text) for r in rows) == [("3", ""), ("None", "a b c d e f g h i j k l")]
+
+
+def test_other_columns_may_have_any_name(documents):
+    names = ["_doc", "_gone", "hash", "line", "key", "_removed"]
+    docs = documents("x y", "x y\nz")
+    for name in names:
+        docs = docs.withColumn(name, docs.doc_id)
+    rows = dedup_lines(docs).collect()
+    assert sorted((r.doc_id, r.text, r._doc, r.hash, r._removed) for r in rows) == [(0, "x y", 0, 0, 0), (1, "z", 1, 1, 1)]
