@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
 from tokenizers import Tokenizer, pre_tokenizers
@@ -216,10 +217,11 @@ def word_ids(docs: DataFrame, tokenizer: str) -> WordIds:
         write_array(folder, f"end-{shard}", np.concatenate([[0], np.cumsum(lengths)]))
         write_array(folder, f"ids-{shard}", flat)
         total = np.bincount(flat, np.repeat(words["count"].to_numpy(), lengths), encode.size).astype(np.int64)
-        return pa.table({"counts": [total.tobytes()]})
+        used = np.flatnonzero(total)
+        return pa.table({"id": used, "count": total[used]})
 
     parts = docs.select("text").mapInArrow(gather, "shard int, hash binary, count binary, length binary, word binary")
-    rows = parts.groupBy("shard").applyInArrow(store, "counts binary").toLocalIterator()
-    for row in rows:
-        found.counts += np.frombuffer(row.counts, np.int64)
+    counts = parts.groupBy("shard").applyInArrow(store, "id long, count long").groupBy("id").agg(F.sum("count"))
+    for token, count in counts.collect():  # one row for each id of the vocabulary at most
+        found.counts[token] = count
     return found
