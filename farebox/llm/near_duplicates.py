@@ -7,11 +7,14 @@ by its value of that token. Similar classes therefore meet in some node of some
 
 Two rounds turn nodes into links. First every member is compared with one pivot of its node, which joins a large group
 of near copies with one comparison each. Then only nodes whose members still lie in different components are opened:
-small ones are compared exhaustively, by signature; large ones branch further, and what stays large is compared block by
-block. All links are confirmed on the full sets.
+small ones are compared exhaustively, large ones branch further until they are small. There a member goes to 1.25
+children on average, so a pair at similarity 0.8 keeps meeting in one node while less similar ones part.
 
-With 8 trees, a pair at similarity 0.8 is missed about once in 100,000 times, which includes what the comparison by
-signature misses; nothing else is left out.
+Before full sets are compared, sketches sort out pairs that are clearly less similar: the smallest hash in each of BINS
+ranges, one byte each. All links are confirmed on the full sets.
+
+With 8 trees, a pair at similarity 0.8 is missed about once in 100,000 times if its nodes are small or a pivot links it,
+and about twice in 1,000 times if they branch five times more, as they do when 50,000 or more documents share a template.
 """
 
 from __future__ import annotations
@@ -30,10 +33,12 @@ from farebox.llm.text import mix, shingle_hashes, text_batches, texts_of, words_
 TOKENS = 64
 TREES = 8
 BRANCHES = 2
-SMALL = 6000  # members of a node that is compared exhaustively
-DEPTH = 2  # levels that a large node branches further before it is dealt into blocks
-#: Signatures of sets at the threshold agree at fewer places than this share below it once in 50 million times.
-MARGIN = 0.3
+SMALL = 2000  # members of a node that is compared exhaustively
+DEPTH = 16  # levels that a large node branches further; what is still large then is compared block by block
+BINS = 256
+#: Sketches of sets at the threshold look less similar by more than this about once in 100 million times.
+MARGIN = 0.15
+_EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
 _SEEDS = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTORS, _OFFSETS = _SEEDS[:TOKENS] | np.uint32(1), _SEEDS[TOKENS:]
 
@@ -79,8 +84,25 @@ def shingle_classes(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, class long, signature binary")
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.array([np.frombuffer(value.as_buffer(), np.uint32) for value in column]).reshape(-1, TOKENS)
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One byte for the smallest hash in each range, 0 for a range without any. `shingles` must ascend."""
+    first = np.searchsorted(shingles, _EDGES)
+    filled = np.append(first[1:], len(shingles)) > first
+    value = 1 + shingles[np.minimum(first, len(shingles) - 1)] % np.uint64(255)
+    return np.where(filled, value, 0).astype(np.uint8)
+
+
+def alike(x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
+    """Which sketches of `x` agree with `y` in at least this share of the ranges that either set fills."""
+    equal = (x == y).sum(axis=1)
+    found = np.flatnonzero(equal >= least * BINS)
+    empty = ((x[found] | (y if y.ndim == 1 else y[found])) == 0).sum(axis=1)
+    return found[equal[found] - empty >= least * (BINS - empty)]
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray, kind: type = np.uint32) -> np.ndarray:
+    rows = [np.frombuffer(value.as_buffer(), kind) for value in column]
+    return np.array(rows, kind).reshape(len(rows), TOKENS if kind == np.uint32 else BINS)
 
 
 def _child(node: np.ndarray, place: np.ndarray, signature: np.ndarray) -> np.ndarray:
@@ -129,6 +151,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def _sketches(sets: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sketch(np.frombuffer(value.as_buffer(), np.uint64)).tobytes() for value in batch.column("shingles")]
+            yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(found, pa.binary())], ["class", "sketch"])
+
+    return sets.mapInArrow(run, "class long, sketch binary")
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Pairs of classes whose sketches agree well enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = alike(_matrix(batch.column("x"), np.uint8), _matrix(batch.column("y"), np.uint8), least)
+            yield batch.select(["a", "b"]).take(pa.array(found))
+
+    pairs = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+    return pairs.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """The full shingle sets of the wanted classes, read from one document of each."""
 
@@ -142,31 +185,36 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return found.mapInArrow(run, "class long, shingles binary").dropDuplicates(["class"])
 
 
-def _compared(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of a node's members that lie in different components and whose signatures agree well enough."""
+def _compared(members: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Pairs of a node's members that lie in different components and whose sketches agree well enough."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids, component = table["class"].to_numpy(), table["component"].to_numpy()
-        signature, a, b = _matrix(table["signature"]), [], []
-        for i in range(len(ids) - 1):
-            other = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
-            other = other[(signature[other] == signature[i]).mean(axis=1) >= least] if len(other) else other
-            a.append(np.minimum(ids[other], ids[i]))
-            b.append(np.maximum(ids[other], ids[i]))
-        empty = [np.zeros(0, np.int64)]
-        return pa.table({"a": np.concatenate(a + empty), "b": np.concatenate(b + empty)})
-
+        order = np.argsort(table["component"].to_numpy(), kind="stable")
+        ids, component = table["class"].to_numpy()[order], table["component"].to_numpy()[order]
+        after = np.searchsorted(component, component, "right")  # where the next component starts
+        values, a, b = _matrix(table["sketch"], np.uint8)[order], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in np.flatnonzero(after < len(ids)):
+            other = ids[after[i] + alike(values[after[i] :], values[i], least)]
+            a.append(np.minimum(other, ids[i]))
+            b.append(np.maximum(other, ids[i]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    members = members.select("node", "class", "component").join(sketches, "class")
     return members.groupBy("node").applyInArrow(run, "a long, b long").distinct()
 
 
-def _deeper(members: DataFrame) -> DataFrame:
+def _deeper(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of large nodes in the nodes one level down: one child each, and a second one in every fourth node."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = _branched(batch.column("node").to_numpy().astype(np.uint64), _matrix(batch.column("signature")))
-            for node in nodes:
-                yield batch.set_column(0, "node", pa.array(node.astype(np.int64)))
+            node = batch.column("node").to_numpy().astype(np.uint64)
+            for child, at in zip(_branched(node, _matrix(batch.column("signature"))), [node >= 0, mix(~node) % np.uint64(4) == 0]):
+                rows = batch.select(["class", "component"]).filter(pa.array(at))
+                yield pa.RecordBatch.from_arrays([pa.array(child[at].astype(np.int64)), *rows.columns], ["node", "class", "component"])
 
-    return members.mapInArrow(run, members.schema)
+    members = members.select("node", "class", "component").join(classes.select("class", "signature"), "class")
+    return members.mapInArrow(run, "node long, class long, component long")
 
 
 def _open(members: DataFrame) -> DataFrame:
@@ -175,23 +223,19 @@ def _open(members: DataFrame) -> DataFrame:
     return members.join(sizes.where("p < q").select("node", "size"), "node")
 
 
-def _remaining_pairs(nodes: DataFrame, classes: DataFrame, known: DataFrame, least: float, folder: str) -> DataFrame:
+def _remaining_pairs(nodes: DataFrame, classes: DataFrame, sketches: DataFrame, known: DataFrame, least: float, folder: str) -> DataFrame:
     """Similar-looking pairs whose classes the first round left in different components."""
     known = known.withColumnRenamed("id", "class")
-    members = nodes.join(known, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    members = _open(members).join(classes.select("class", "signature"), "class")
-    columns = ["node", "class", "component", "signature"]
-    members, pairs, depth = stored(members.select(*columns, "size"), f"{folder}/open-0"), None, 0
-    while True:
-        found = _compared(members.where(F.col("size") <= SMALL).select(*columns), least)
-        pairs = found if pairs is None else pairs.union(found)
-        large = members.where(F.col("size") > SMALL)
+    members = nodes.join(known, "class", "left").select("node", "class", F.coalesce("component", "class").alias("component"))
+    pairs, small = None, F.col("size") <= SMALL
+    for depth in range(DEPTH + 1):
+        members = stored(_open(members), f"{folder}/open-{depth}")
+        found = _compared(members.where(small), sketches, least)
+        pairs, large = found if pairs is None else pairs.union(found), members.where(~small)
         if large.isEmpty():
             return pairs.distinct()
-        depth += 1
-        if depth == DEPTH:
-            return pairs.union(_compared(_blocks(large).select(*columns), least)).distinct()
-        members = stored(_open(_deeper(large.select(*columns))).select(*columns, "size"), f"{folder}/open-{depth}")
+        members = _deeper(large, classes)
+    return pairs.union(_compared(_blocks(large), sketches, least)).distinct()
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -208,7 +252,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Two documents are linked when their sets of `size`-word shingles have 100 * intersection >= percent * union. A
     shorter text is one shingle; a text without words, or a null one, is linked with nothing. `kept` holds for the
-    document that names its component. A row without doc_id is kept only if its component has no other document.
+    document that names its component. Rows that repeat a doc_id are one document and stay or go together. A row without doc_id is kept
+    only if its component has no other document.
     """
     folder = shared_folder(docs.sparkSession, "near-duplicates")
     rows = stored(shingle_classes(docs, size), f"{folder}/rows")
@@ -222,9 +267,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     wanted = classes.join(nodes.select("class").distinct(), "class", "left_semi")
     sets = stored(_full_sets(docs, wanted, size), f"{folder}/sets")
-    links = stored(_confirmed(pairs, sets, percent), f"{folder}/links")
+    sketches, least = stored(_sketches(sets), f"{folder}/sketches"), percent / 100 - MARGIN
+    links = stored(_confirmed(_likely(pairs, sketches, least), sets, percent), f"{folder}/links")
     known = components(links, f"{folder}/first")
-    rest = _remaining_pairs(nodes.select("node", "class"), classes, known, percent / 100 - MARGIN, folder)
+    rest = _remaining_pairs(nodes.select("node", "class"), classes, sketches, known, least, folder)
     more = stored(_confirmed(rest, sets, percent), f"{folder}/more-links")
     if not more.isEmpty():
         known = components(links.union(more), f"{folder}/second")

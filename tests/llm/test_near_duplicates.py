@@ -1,8 +1,8 @@
 import os
 import random
 from collections import defaultdict
-from math import comb
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -50,7 +50,7 @@ def made_up_texts():
 @pytest.mark.parametrize("small", [200, 8])
 def test_groups_equal_comparing_everything(documents, monkeypatch, small):
     monkeypatch.setattr(nd, "SMALL", small)
-    monkeypatch.setattr(nd, "DEPTH", 2)
+    monkeypatch.setattr(nd, "DEPTH", 1)
     texts = made_up_texts()
     assert found(documents(*texts.items()), size=4) == plain_groups(texts, 4)
 
@@ -76,6 +76,41 @@ def test_components_of_a_chain_and_a_star(spark, tmp_path):
     assert got == {i: 0 if i < 100 else 100 for i in [*range(41), *range(100, 150)]}
 
 
-def test_signatures_hardly_ever_hide_a_pair_at_the_threshold():
-    rejected = [k for k in range(nd.TOKENS + 1) if k / nd.TOKENS < 0.8 - nd.MARGIN]
-    assert sum(comb(nd.TOKENS, k) * 0.8**k * 0.2 ** (nd.TOKENS - k) for k in rejected) < 1e-7
+def test_sketches_hardly_ever_hide_a_pair_at_the_threshold():
+    rng = np.random.default_rng(3)
+    for size in (5, 10, 50, 300, 3000):
+        for _ in range(2000 if size < 3000 else 200):
+            both = rng.integers(0, 2**64, size, np.uint64)
+            x, y = both[: size * 9 // 10], np.concatenate([both[: size * 4 // 5], both[size * 9 // 10 :]])
+            x, y = nd.sketch(np.sort(x)), nd.sketch(np.sort(y))
+            assert len(nd.alike(x[None], y, 0.8 - nd.MARGIN)) == 1
+
+
+def templated(rng, count):
+    """Documents that share seven tenths of their words with all others, and one near copy of every tenth."""
+    frame, texts = [f"frame{i}" for i in range(210)], []
+    for i in range(count):
+        words = frame + [f"own{rng.randrange(10**9)}" for _ in range(90)]
+        texts.append(" ".join(words))
+        if i % 10 == 0:
+            texts.append(" ".join(words[:-25] + [f"new{rng.randrange(10**9)}" for _ in range(25)]))
+    return texts
+
+
+def test_documents_that_share_a_template_give_few_pairs(documents, monkeypatch):
+    monkeypatch.setattr(nd, "SMALL", 50)
+    compared, confirmed = [], nd._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(nd, "_confirmed", counted)
+    texts = templated(random.Random(8), 1500)
+    groups = defaultdict(list)
+    for row in nd.near_duplicates(documents(*texts)).collect():
+        groups[row.component_id].append(row.doc_id)
+    pairs = {tuple(sorted(group)) for group in groups.values() if len(group) > 1}
+    wanted = {(i, i + 1) for i in range(0, len(texts), 11)}
+    assert pairs <= wanted and len(pairs) >= 0.97 * len(wanted)
+    assert sum(compared) < 2 * len(texts)
