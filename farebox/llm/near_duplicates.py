@@ -36,8 +36,8 @@ BRANCHES = 2
 SMALL = 2000  # members of a node that is compared exhaustively
 DEPTH = 16  # levels that a large node branches further; what is still large then is compared block by block
 BINS = 256
-#: Sketches of sets at the threshold look less similar by more than this about once in 100 million times.
-MARGIN = 0.15
+#: Sketches of sets at the threshold look less similar by more than this about once in 500,000 times.
+MARGIN = 0.12
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
 _SEEDS = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTORS, _OFFSETS = _SEEDS[:TOKENS] | np.uint32(1), _SEEDS[TOKENS:]
