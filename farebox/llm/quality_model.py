@@ -25,6 +25,7 @@ from farebox.llm.text import Texts, Words, hash_spans, shingle_hashes, text_batc
 
 BITS = 20
 SAMPLE = 10_000
+BLOCK_BYTES = 1 << 20
 PHRASE = 8
 MIN_WORDS, MOST_REPEATED = 20, 30
 MIN_QUALITY, MAX_TOXIC = 0.5, 0.3
@@ -79,7 +80,7 @@ def _features(texts: Texts, words: Words) -> Iterator[np.ndarray]:
     place = np.zeros(2 << BITS, np.int32)
     for i, (start, end) in enumerate(zip(texts.bounds, texts.bounds[1:])):
         found = buckets[words.first[i] : words.first[i + 1]], runs[start : max(start, end - 4)] + np.uint64(1 << BITS)
-        found = np.concatenate(found).astype(np.int64)
+        found = np.concatenate(found).astype(np.int32)  # 2 << BITS places fit; a sample's features are held together
         order = np.arange(len(found), dtype=np.int32)
         place[found] = order  # the last place of each feature stays, so each is taken once
         yield found[place[found] == order]
@@ -107,9 +108,12 @@ def train(rows: list[np.ndarray], labels: np.ndarray) -> Regression:
     every = np.zeros(2 << BITS, np.float32)
     if len(set(labels.tolist())) < 2:
         return Regression(every, 1.0, bias)
-    common = np.bincount(np.concatenate(rows), minlength=2 << BITS) >= 3
+    texts_with = np.zeros(2 << BITS, np.int32)
+    for row in rows:  # each has a feature once
+        texts_with[row] += 1
+    common = texts_with >= 3
     scale = np.array([max(len(row), 1) ** -0.5 for row in rows])
-    place = np.cumsum(common) - 1  # steps only touch the weights of common features
+    place = np.cumsum(common, dtype=np.int32) - 1  # steps only touch the weights of common features
     rows = [place[row[common[row]]] for row in rows]
     size = int(common.sum())
     weights, squares = np.zeros(size), np.full(size, 1e-4)
@@ -146,7 +150,7 @@ def fit(docs: DataFrame, labels: DataFrame, targets: tuple[str, ...] = ("quality
 
     def run(table: pa.Table) -> pa.Table:
         table, features = table.sort_by("doc_id"), []
-        for batch in text_batches(table.to_batches()):
+        for batch in text_batches(table.to_batches(), most=BLOCK_BYTES):
             texts = texts_of(batch.column("text"))
             features += _features(texts, words_of(texts, lower=True))
         out = []
@@ -168,12 +172,11 @@ def judge(docs: DataFrame, models: dict[str, Regression]) -> DataFrame:
     names = [*_COUNTS, *[f"p_{target}" for target in models]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, "_text"):
+        for batch in text_batches(batches, "_text", BLOCK_BYTES):
             texts = texts_of(batch.column("_text"))
             columns = list(rule_counts(texts, words_of(texts)).values())
-            features = list(_features(texts, words_of(texts, lower=True)))
-            for model in shared.value.values():
-                columns.append(_chance(np.array([model.log_odds(row) for row in features])))
+            scored = [[model.log_odds(row) for model in shared.value.values()] for row in _features(texts, words_of(texts, lower=True))]
+            columns += [_chance(np.array(log_odds)) for log_odds in zip(*scored)]
             found = pa.StructArray.from_arrays([pa.array(c) for c in columns], names)
             yield pa.RecordBatch.from_arrays([batch.column("_row"), found], ["_row", "_found"])
 

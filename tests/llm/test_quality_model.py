@@ -1,10 +1,14 @@
 import os
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from farebox.llm import quality_model as qm
+from farebox.llm.text import texts_of, words_of
 
 
 def plain_counts(text):
@@ -44,3 +48,15 @@ def test_no_labels_and_no_documents(spark, documents):
     assert qm.judge(documents(), qm.fit(documents(), labels)).count() == 0
     one = labels.union(spark.createDataFrame([(0, 1, 0)], labels.schema))
     assert qm.judge(documents("some text"), qm.fit(documents("some text"), one)).count() == 1
+
+
+def test_hashes_and_features_take_little_memory():
+    rng = np.random.default_rng(0)
+    texts = texts_of(pa.array(["".join(map(chr, rng.integers(32, 127, 40_000))) for _ in range(100)]))  # made-up letters
+    words_of(texts)  # tables that the worker keeps
+    tracemalloc.start()
+    words = words_of(texts)
+    hashing = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert hashing < 16 * len(texts.data)
+    assert all(row.nbytes <= 4 * len(row) for row in qm._features(texts, words))
