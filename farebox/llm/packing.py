@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.shared import shared_folder, stored
 from farebox.llm.text import text_batches
-from farebox.llm.tokens import WordIds, encoder, joined, word_ids, word_tokenizer
+from farebox.llm.tokens import WordIds, encoder, places, word_ids, word_tokenizer
 
 LENGTH = 4096
 SHARD_TOKENS = 2_000_000
@@ -84,12 +84,17 @@ class Index:
         self.first = np.concatenate([[0], np.cumsum(having)])
         self.useful = corpus.weight > 0
 
+    def keep(self, documents: np.ndarray) -> None:
+        """Forget all documents but these, so that later texts are not compared with them."""
+        kept = documents[self.owner]
+        self.first = np.append(0, np.cumsum(kept))[self.first]
+        self.owner, self.weight = self.owner[kept], self.weight[kept]
+
     def scores(self, ids: np.ndarray) -> np.ndarray:
-        """BM25 score of every document for a text's distinct ids."""
+        """BM25 score of every document that is kept for a text's distinct ids, 0 for others."""
         terms = np.unique(ids)
         terms = terms[self.useful[terms]].astype(np.int64)
-        lengths = self.first[terms + 1] - self.first[terms]
-        hits = joined(np.arange(len(self.owner)), self.first[terms], lengths)
+        hits = places(self.first[terms], self.first[terms + 1] - self.first[terms])
         return np.bincount(self.owner[hits], self.weight[hits], self.documents)
 
 
@@ -112,8 +117,11 @@ def pack(ids: np.ndarray, sizes: np.ndarray, corpus: Corpus, length: int = LENGT
     index, unused = Index(ids, sizes, corpus), np.ones(len(sizes), bool)
     first = np.cumsum(sizes) - sizes
     sequence, filled, open_pieces, crumbs = 0, 0, [], []
-    ranked, seed = iter(()), 0
-    for _ in range(len(sizes)):
+    ranked, seed, indexed = iter(()), 0, len(sizes)
+    for left in range(len(sizes), 0, -1):
+        if left < indexed * 3 // 4:
+            index.keep(unused)
+            indexed = left
         document = next((d for d in ranked if unused[d]), None)
         if document is None:  # no neighbour is left: the next document opens a sequence
             for pieces in _cut(open_pieces):

@@ -104,3 +104,15 @@ def test_all_related_documents_are_used_before_others():
     for document, _, _, sequence, _ in packing.pack(ids, np.full(128, 2), corpus, 64):
         groups.setdefault(sequence, set()).add(document % 4)
     assert sorted(map(sorted, groups.values())) == [[0], [1], [2], [3]]
+
+
+def test_packed_documents_are_not_compared_again(monkeypatch):
+    rng, compared = np.random.default_rng(0), []
+    sizes = np.full(400, 100)
+    ids = rng.integers(0, 500, sizes.sum()).astype(np.uint16)
+    scores = packing.Index.scores
+    monkeypatch.setattr(packing.Index, "scores", lambda index, text: compared.append(len(index.owner)) or scores(index, text))
+    corpus = packing.Corpus(len(sizes), 100.0, np.bincount(packing._terms(ids, sizes)[1], minlength=500))
+    pieces = list(packing.pack(ids, sizes, corpus, 1024))
+    assert sum(size for _, _, size, _, _ in pieces) == len(ids)
+    assert compared[-1] < compared[0] / 4
